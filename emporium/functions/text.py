@@ -5,94 +5,60 @@ ASCII: strip surrounding white space, lower-case, apply Unicode compatibility
 decomposition (NFKD) and drop every non-ASCII character, so ``'  Sãó  X'``
 becomes ``'sao  x'`` and ``'d´oeste'`` becomes ``'d oeste'``.
 
-Spark has no NFKD function, so the common case runs as built-in expressions:
-a ``translate`` table derived from ``unicodedata`` maps each character whose
-decomposition keeps exactly one ASCII character, and a regular expression
-drops the rest. The few characters that decompose into several ASCII
-characters (ligatures, vulgar fractions, roman numerals, squared units and
-characters outside the Basic Multilingual Plane) take an exact Arrow-batched
-path; every other row ships a null to it, so the Python work stays tiny.
+Spark SQL has no normalisation function, but it ships ICU4J, whose static
+``Normalizer.decompose(text, compat=true)`` is NFKD. It is called through
+the built-in ``reflect`` expression, so folding never leaves the JVM.
 """
 
 from __future__ import annotations
 
-import re
 import sys
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def _python_whitespace() -> list[str]:
-    """Characters that Python's ``str.strip()`` removes."""
+    """Characters that Python's ``str.strip()`` removes (a rule, not a list)."""
     return [chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace()]
 
 
-def _decomposition_tables() -> tuple[str, str, list[str]]:
-    """Split the Basic Multilingual Plane by what NFKD leaves in ASCII.
-
-    Returns the ``translate`` source and target strings for characters that
-    keep one ASCII character, and the list of characters that keep several.
-    """
-    source, target, expanding = [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        kept = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
-        if len(kept) == 1:
-            source.append(ch)
-            target.append(kept)
-        elif len(kept) > 1:
-            expanding.append(ch)
-    return "".join(source), "".join(target), expanding
-
-
 def _java_class(chars: list[str]) -> str:
     return "".join(f"\\x{{{ord(c):X}}}" for c in chars)
 
 
 _WS_CLASS = _java_class(_python_whitespace())
 _STRIP_PATTERN = f"^[{_WS_CLASS}]+|[{_WS_CLASS}]+$"
-_TRANSLATE_FROM, _TRANSLATE_TO, _EXPANDING = _decomposition_tables()
-_EXACT_PATTERN = f"[{_java_class(_EXPANDING)}\\x{{10000}}-\\x{{10FFFF}}]"
 _NON_ASCII = "[^\\x{0}-\\x{7F}]"
 
 
 def python_fold(value: str | None) -> str | None:
-    """The folding rule in plain Python, used by the exact path and by tests."""
+    """The folding rule in plain Python, for checking the Spark expression."""
     if value is None:
         return None
     return (unicodedata.normalize("NFKD", value.strip().lower())
             .encode("ascii", "ignore").decode("ascii"))
 
 
-@pandas_udf(StringType())
-def _fold_exact(values: pd.Series) -> pd.Series:
-    return values.map(python_fold, na_action="ignore")
-
-
 def python_strip(col: Column) -> Column:
     """Remove leading and trailing white space as Python's ``str.strip()`` does."""
     return F.regexp_replace(col, _STRIP_PATTERN, "")
 
 
-def _fold_builtin(col: Column) -> Column:
-    lowered = F.lower(python_strip(col))
-    mapped = F.translate(lowered, _TRANSLATE_FROM, _TRANSLATE_TO)
-    return F.regexp_replace(mapped, _NON_ASCII, "")
+def nfkd(col: Column) -> Column:
+    """Unicode compatibility decomposition (NFKD); null stays null."""
+    decomposed = F.call_function("reflect", F.lit(_ICU_NORMALIZER), F.lit("decompose"),
+                                 col, F.lit(True))
+    return F.when(col.isNotNull(), decomposed)
 
 
 def fold_text(col: Column | str) -> Column:
     """Strip, lower-case, NFKD-decompose and drop non-ASCII; null stays null."""
     col = F.col(col) if isinstance(col, str) else col
-    lowered = F.lower(col)
-    needs_exact = lowered.rlike(_EXACT_PATTERN)
-    return F.coalesce(_fold_exact(F.when(needs_exact, col)), _fold_builtin(col))
+    return F.regexp_replace(nfkd(F.lower(python_strip(col))), _NON_ASCII, "")
 
 
 def pad_zip(col: Column | str) -> Column:
@@ -104,6 +70,3 @@ def pad_zip(col: Column | str) -> Column:
     col = F.col(col) if isinstance(col, str) else col
     text = col.cast("string")
     return F.when(F.length(text) < 5, F.lpad(text, 5, "0")).otherwise(text)
-
-
-FIVE_DIGITS = re.compile(r"^[0-9]{5}$").pattern

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.plans import cleaning, features, reports
+from emporium.operators.quality import require_quality
+from emporium.plans import cleaning, features, quality_rules, reports
+from emporium.session import new_work_dir
 from emporium.sources.tables import read_raw_tables
 
 FEATURE_INPUTS = ["orders", "customers", "order_items", "order_payments", "order_reviews",
@@ -208,6 +210,92 @@ def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
                                 reports.seller_performance(enriched, sellers))
 
 
+# -- data quality -------------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str, labels=None) -> dict[str, DataFrame]:
+    return read_raw_tables(spark, data_dir, labels)
+
+
+def _gate(spark: SparkSession, findings: DataFrame, purpose: str) -> DataFrame:
+    """Write the findings first, then fail on any error; return the written findings."""
+    path = new_work_dir(spark, purpose)
+    findings.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    require_quality(written)
+    return written
+
+
+def raw_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality findings on the raw tables; the refresh stops on any error."""
+    return _gate(spark, quality_rules.raw_gate_findings(_raw(spark, data_dir)), "raw-findings")
+
+
+def clean_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality findings on the cleaned tables, with review and ZIP grains and ZIP format."""
+    cleaned = _clean(spark, data_dir, list(cleaning.CLEANERS))
+    return _gate(spark, quality_rules.clean_gate_findings(cleaned), "clean-findings")
+
+
+def dq_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns with nulls on every raw table."""
+    return quality_rules.missing_report(_raw(spark, data_dir))
+
+
+def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables that hold repeated rows."""
+    return quality_rules.duplicates_report(_raw(spark, data_dir))
+
+
+def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and repeated keys of review and geolocation keys."""
+    return quality_rules.unique_report(_raw(spark, data_dir, ["order_reviews", "geolocation"]))
+
+
+def dq_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absent columns and columns of an unexpected logical type."""
+    return quality_rules.type_report(_raw(spark, data_dir))
+
+
+def dq_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside inclusive bounds for amounts, scores, installments, weights, coordinates."""
+    return quality_rules.range_report(_raw(spark, data_dir))
+
+
+def dq_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside allowed lists and spellings that collide after folding."""
+    return quality_rules.categorical_report(_raw(spark, data_dir))
+
+
+def dq_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose later order or review date precedes the earlier one."""
+    return quality_rules.date_order_report(_raw(spark, data_dir, ["orders", "order_reviews"]))
+
+
+def dq_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside interquartile fences from exact interpolated quartiles."""
+    return quality_rules.outlier_report(_raw(spark, data_dir), approx=False)
+
+
+def dq_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interquartile fences from bounded-memory quartile sketches, coordinates included."""
+    return quality_rules.outlier_report(_raw(spark, data_dir), approx=True)
+
+
+def dq_referential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose non-null key has no parent, for order, catalog and ZIP links."""
+    return quality_rules.referential_report(_raw(spark, data_dir))
+
+
+def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide non-blocking audit under the long rule list, parents without children included."""
+    return quality_rules.audit_findings(_raw(spark, data_dir))
+
+
+def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the load constraints of the cleaned tables."""
+    return quality_rules.constraint_violations(_clean(spark, data_dir, list(cleaning.CLEANERS)))
+
+
 def monthly_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, order growth and running revenue of delivered orders."""
     orders, _ = _order_features(spark, data_dir)
@@ -216,4 +304,5 @@ def monthly_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "annotations", "cleaning", "features", "reports",
-            "read_raw_tables", "FEATURE_INPUTS"}]
+            "read_raw_tables", "FEATURE_INPUTS", "quality_rules", "require_quality",
+            "new_work_dir"}]
