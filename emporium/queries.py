@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.quality import require_quality
-from emporium.plans import cleaning, features, quality_rules, reports
+from emporium.plans import cleaning, features, quality_rules, reports, sql_reports, warehouse
+from emporium.sources.tables import read_event_messages
+from emporium.streaming import events as stream_events
+from emporium.streaming import ingest as stream_ingest
 from emporium.session import new_work_dir
 from emporium.sources.tables import read_raw_tables
 
@@ -296,6 +299,136 @@ def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.constraint_violations(_clean(spark, data_dir, list(cleaning.CLEANERS)))
 
 
+# -- SQL reports --------------------------------------------------------------
+
+def _order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_metrics(spark, data_dir)
+
+
+def recent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most recently purchased delivered orders with payment and outcome."""
+    return sql_reports.recent_deliveries(_order_metrics(spark, data_dir))
+
+
+def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons with more than one order, with order count and observed spend."""
+    return sql_reports.repeat_customers(_order_metrics(spark, data_dir))
+
+
+def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order status: orders, lateness and freight relative to item value."""
+    return sql_reports.status_summary(_order_metrics(spark, data_dir))
+
+
+def review_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed orders and mean score per delivery outcome."""
+    return sql_reports.review_by_outcome(_order_metrics(spark, data_dir))
+
+
+def above_average_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 orders by payment among those above the mean order payment."""
+    return sql_reports.above_average_orders(_order_metrics(spark, data_dir))
+
+
+# -- star schema ----------------------------------------------------------------
+
+def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    cleaned = _clean(spark, data_dir, list(cleaning.CLEANERS))
+    return warehouse.build_star(cleaned, features.build_order_metrics(cleaned))
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person with a dense surrogate key."""
+    return warehouse.dim_customer(_clean(spark, data_dir, ["customers"])["customers"])
+
+
+def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ZIP prefix seen in geolocation, customers or sellers, covered or not."""
+    t = _clean(spark, data_dir, ["geolocation", "customers", "sellers"])
+    return warehouse.dim_geography(t["geolocation"], t["customers"], t["sellers"])
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with native and English category, attributes and zero-weight flag."""
+    t = _clean(spark, data_dir, ["products", "translation"])
+    return warehouse.dim_product(t["products"], t["translation"])
+
+
+def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers with folded city, state and the geography key of their ZIP."""
+    t = _clean(spark, data_dir, ["geolocation", "customers", "sellers"])
+    geography = warehouse.dim_geography(t["geolocation"], t["customers"], t["sellers"])
+    return warehouse.dim_seller(t["sellers"], geography)
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per day between the earliest and latest order date."""
+    return warehouse.dim_date(_clean(spark, data_dir, ["orders"])["orders"])
+
+
+def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-grain fact with customer, geography and five date keys."""
+    return _star(spark, data_dir)["fact_orders"]
+
+
+def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-grain fact with customer, product, seller and purchase-date keys."""
+    return _star(spark, data_dir)["fact_order_items"]
+
+
+def star_category_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per purchase year, month and English category."""
+    star = _star(spark, data_dir)
+    return sql_reports.star_category_months(star["fact_order_items"], star["dim_date"],
+                                            star["dim_product"])
+
+
+# -- order events ---------------------------------------------------------------
+
+def order_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lifecycle event per known order time and retained review, with stable ids."""
+    t = _clean(spark, data_dir, ["orders", "order_reviews"])
+    return stream_events.order_event_log(t["orders"], t["order_reviews"])
+
+
+def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message of the log judged: accepted, or rejected with the first failed rule."""
+    judged = stream_events.validate_messages(read_event_messages(spark, data_dir))
+    return judged.select("topic", "partition", "offset", "accepted", "reason")
+
+
+def event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carried and recomputed canonical ids of every parseable event message."""
+    return stream_events.recomputed_ids(read_event_messages(spark, data_dir))
+
+
+def _ingest(spark: SparkSession, data_dir: str) -> stream_ingest.IngestPaths:
+    from emporium.sources.tables import table_path
+    paths = stream_ingest.IngestPaths.under(new_work_dir(spark, "event-ingest"))
+    stream_ingest.run_ingest(spark, table_path(data_dir, "order_event_messages"), paths)
+    return paths
+
+
+def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event store after streaming the whole message log from the earliest offset."""
+    return stream_ingest.read_store(spark, _ingest(spark, data_dir))
+
+
+def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages with raw bytes and reason, once per topic, partition and offset."""
+    return stream_ingest.read_quarantine(spark, _ingest(spark, data_dir))
+
+
+def event_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted, duplicate and rejected counts of a first ingest run over the whole log."""
+    return stream_ingest.ingest_counts(spark, _ingest(spark, data_dir))
+
+
+def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events and distinct orders per event type."""
+    return stream_ingest.event_counts(stream_ingest.read_store(spark, _ingest(spark, data_dir)))
+
+
 def monthly_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, order growth and running revenue of delivered orders."""
     orders, _ = _order_features(spark, data_dir)
@@ -305,4 +438,5 @@ def monthly_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "annotations", "cleaning", "features", "reports",
             "read_raw_tables", "FEATURE_INPUTS", "quality_rules", "require_quality",
-            "new_work_dir"}]
+            "new_work_dir", "sql_reports", "warehouse", "read_event_messages", "stream_events",
+            "stream_ingest"}]
