@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.quality import require_quality
-from emporium.plans import cleaning, features, quality_rules, reports, sql_reports, warehouse
+from emporium.operators import profile
+from emporium.operators.diff import frame_diff as diff_frames
+from emporium.plans import (cleaning, diagnostics, features, quality_rules, reconcile, reports,
+                            sql_reports, warehouse)
 from emporium.sources.tables import read_event_messages
 from emporium.streaming import events as stream_events
 from emporium.streaming import ingest as stream_ingest
@@ -429,6 +432,124 @@ def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_ingest.event_counts(stream_ingest.read_store(spark, _ingest(spark, data_dir)))
 
 
+# -- profiling and diagnostics ------------------------------------------------------
+
+def _profile(spark: SparkSession, data_dir: str, labels, approx: bool) -> DataFrame:
+    raw = _raw(spark, data_dir, labels)
+    frames = [profile.table_profile(df, label, approx) for label, df in raw.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact per-column profile of the nine raw tables."""
+    return _profile(spark, data_dir, None, approx=False)
+
+
+def table_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the largest raw tables with sketched distinct counts and medians."""
+    return _profile(spark, data_dir, ["geolocation", "order_items", "order_payments", "orders",
+                                      "order_reviews"], approx=True)
+
+
+def null_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order status against missing approval, carrier and delivery dates, with margins."""
+    return diagnostics.null_crosstab(_raw(spark, data_dir, ["orders"])["orders"])
+
+
+def date_gap_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of date inversions in day buckets."""
+    return diagnostics.date_gap_buckets(_clean(spark, data_dir, ["orders"])["orders"])
+
+
+def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payment sequence is not exactly 1..n."""
+    return diagnostics.sequence_gaps(_raw(spark, data_dir, ["order_payments"])["order_payments"])
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with several review rows and whether their scores disagree."""
+    return diagnostics.duplicate_conflicts(_raw(spark, data_dir, ["order_reviews"])["order_reviews"])
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller city spellings that collide after folding."""
+    return diagnostics.spelling_variants(_raw(spark, data_dir, ["sellers"])["sellers"])
+
+
+def anomaly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offending rows, sibling rows and top groups per known anomaly."""
+    return diagnostics.anomaly_drilldown(_raw(spark, data_dir, [
+        "order_payments", "products", "order_items", "geolocation", "translation"]))
+
+
+def _three_features(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return features.build_feature_tables(_clean(spark, data_dir, FEATURE_INPUTS), check=False)
+
+
+def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage counts of the feature tables and negative intervals."""
+    built = _three_features(spark, data_dir)
+    return diagnostics.feature_coverage(built["order_features"], built["customer_features"],
+                                        built["product_features"])
+
+
+def payment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments differ from items plus freight, or with negative intervals."""
+    return diagnostics.payment_mismatches(_order_features(spark, data_dir)[0])
+
+
+def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency tables of review score, items per order and orders per person."""
+    built = _three_features(spark, data_dir)
+    return diagnostics.value_distribution(built["order_features"], built["customer_features"])
+
+
+def delivery_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of delivery duration in days."""
+    return diagnostics.delivery_histogram(_order_features(spark, data_dir)[0])
+
+
+def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle distance between seller and customer ZIP centroids per item."""
+    orders, tables = _order_features(spark, data_dir)
+    extra = _clean(spark, data_dir, ["sellers", "geolocation"])
+    return diagnostics.seller_customer_distance(tables["order_items"], extra["sellers"], orders,
+                                                extra["geolocation"])
+
+
+# -- reconciliation ----------------------------------------------------------------
+
+def frame_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mismatches between the order metrics computed in SQL and the order features."""
+    tables = _clean(spark, data_dir, FEATURE_INPUTS)
+    actual = sql_reports.run(spark, "order_metrics", orders=tables["orders"],
+                             customers=tables["customers"], order_items=tables["order_items"],
+                             order_payments=tables["order_payments"],
+                             order_reviews=tables["order_reviews"])
+    expected = features.build_order_features(tables, check=False).select(
+        *features.ORDER_METRIC_COLUMNS)
+    return diff_frames(actual, expected, ["order_id"])
+
+
+def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report revenues tie to the selected items; counts to orders; retention starts at one."""
+    orders, tables = _order_features(spark, data_dir)
+    selected = reports.select_orders(orders)
+    sellers = _clean(spark, data_dir, ["sellers"])["sellers"]
+    built = reports.build_reports(orders, tables["order_items"], tables["products"],
+                                  tables["translation"], sellers)
+    return reconcile.report_checks(selected, tables["order_items"], built)
+
+
+def reconcile_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw table against its cleaned form: columns kept, added or removed, nulls and rows."""
+    raw = _raw(spark, data_dir)
+    return reconcile.cleaning_comparison(raw, cleaning.clean_tables(raw))
+
+
 def monthly_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, order growth and running revenue of delivered orders."""
     orders, _ = _order_features(spark, data_dir)
@@ -439,4 +560,4 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "annotations", "cleaning", "features", "reports",
             "read_raw_tables", "FEATURE_INPUTS", "quality_rules", "require_quality",
             "new_work_dir", "sql_reports", "warehouse", "read_event_messages", "stream_events",
-            "stream_ingest"}]
+            "stream_ingest", "profile", "diff_frames", "diagnostics", "reconcile"}]
