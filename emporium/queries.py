@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from emporium.operators.quality import require_quality
 from emporium.operators import profile
 from emporium.operators.diff import frame_diff as diff_frames
-from emporium.plans import (cleaning, diagnostics, features, quality_rules, reconcile, reports,
-                            sql_reports, warehouse)
+from emporium.plans import (cleaning, diagnostics, features, quality_rules, reconcile, refresh,
+                            reports, sql_reports, warehouse)
 from emporium.sources.tables import read_event_messages
 from emporium.streaming import events as stream_events
 from emporium.streaming import ingest as stream_ingest
@@ -550,6 +550,62 @@ def reconcile_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.cleaning_comparison(raw, cleaning.clean_tables(raw))
 
 
+# -- refresh jobs ----------------------------------------------------------------
+
+def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read, fingerprint and snapshot the nine raw tables; rows and columns per table."""
+    return refresh.raw_ingest(spark, data_dir, new_work_dir(spark, "raw-ingest"))
+
+
+def source_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte size and SHA-256 of every input file, checked for changes during the run."""
+    return refresh.fingerprint_sources(spark, data_dir, new_work_dir(spark, "fingerprint"))
+
+
+def cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all nine raw tables, write the cleaned layer; rows in and out per table."""
+    return refresh.cleaning_run(spark, _raw(spark, data_dir), new_work_dir(spark, "cleaning"))
+
+
+def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, reconcile and publish the three feature tables; the twenty checks."""
+    return refresh.feature_build(spark, _clean(spark, data_dir, FEATURE_INPUTS),
+                                 new_work_dir(spark, "features"))
+
+
+def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the cleaned tables into a fresh catalog database, verified; rows per table."""
+    import uuid
+    cleaned = _clean(spark, data_dir, list(cleaning.CLEANERS))
+    return refresh.database_load(spark, cleaned, f"emporium_load_{uuid.uuid4().hex[:8]}")
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star schema as a new version; the nine exact checks."""
+    cleaned = _clean(spark, data_dir, list(cleaning.CLEANERS))
+    return refresh.warehouse_refresh(spark, cleaned, new_work_dir(spark, "star"), "v1")
+
+
+def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten business reports over all orders as CSV; rows per report."""
+    orders, tables = _order_features(spark, data_dir)
+    tables = {**tables, "sellers": _clean(spark, data_dir, ["sellers"])["sellers"]}
+    return refresh.report_bundle(spark, orders, tables, new_work_dir(spark, "reports"))
+
+
+def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole gated batch refresh for one new run; rows per stage."""
+    import uuid
+    return refresh.gated_refresh(spark, data_dir, new_work_dir(spark, "refresh"),
+                                 run_id=uuid.uuid4().hex[:12])
+
+
+def event_replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the order event log as validated keyed JSON message files."""
+    events = order_event_log(spark, data_dir)
+    return stream_events.publish_events(events, new_work_dir(spark, "published-events"))
+
+
 def monthly_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, order growth and running revenue of delivered orders."""
     orders, _ = _order_features(spark, data_dir)
@@ -560,4 +616,4 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "annotations", "cleaning", "features", "reports",
             "read_raw_tables", "FEATURE_INPUTS", "quality_rules", "require_quality",
             "new_work_dir", "sql_reports", "warehouse", "read_event_messages", "stream_events",
-            "stream_ingest", "profile", "diff_frames", "diagnostics", "reconcile"}]
+            "stream_ingest", "profile", "diff_frames", "diagnostics", "reconcile", "refresh"}]
