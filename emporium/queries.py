@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from emporium.operators.quality import require_quality
 from emporium.operators import profile
 from emporium.operators.diff import frame_diff as diff_frames
-from emporium.plans import (cleaning, diagnostics, features, quality_rules, reconcile, refresh,
-                            reports, sql_reports, warehouse)
+from emporium.plans import (cleaning, diagnostics, features, models, quality_rules, reconcile,
+                            refresh, reports, sql_reports, warehouse)
 from emporium.sources.tables import read_event_messages
 from emporium.streaming import events as stream_events
 from emporium.streaming import ingest as stream_ingest
@@ -606,6 +606,27 @@ def event_replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_events.publish_events(events, new_work_dir(spark, "published-events"))
 
 
+# -- models ------------------------------------------------------------------------
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-delivery probability at purchase time, trained before 2023 and scored after."""
+    orders, tables = _order_features(spark, data_dir)
+    return models.late_delivery_model(orders, tables["order_items"], tables["products"])
+
+
+def review_satisfaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unhappy-review probability from delivery, money and category, time-split."""
+    orders, tables = _order_features(spark, data_dir)
+    return models.review_satisfaction_model(orders, tables["order_items"], tables["products"],
+                                            tables["translation"])
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behavioural k-means segments of persons with orders."""
+    built = _three_features(spark, data_dir)
+    return models.customer_segments(built["customer_features"])
+
+
 def monthly_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, order growth and running revenue of delivered orders."""
     orders, _ = _order_features(spark, data_dir)
@@ -616,4 +637,4 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "annotations", "cleaning", "features", "reports",
             "read_raw_tables", "FEATURE_INPUTS", "quality_rules", "require_quality",
             "new_work_dir", "sql_reports", "warehouse", "read_event_messages", "stream_events",
-            "stream_ingest", "profile", "diff_frames", "diagnostics", "reconcile", "refresh"}]
+            "stream_ingest", "profile", "diff_frames", "diagnostics", "reconcile", "refresh", "models"}]
