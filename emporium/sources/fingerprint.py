@@ -10,9 +10,11 @@ there is no size cap.
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,12 @@ def _hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def file_manifest(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    """One row per file under ``paths``: path relative to ``root``, bytes and SHA-256."""
+    """One row per file under ``paths``: path relative to ``root``, bytes and SHA-256.
+
+    The hashing function is shipped to executors by value, so executors do not
+    need this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(paths).select("path", "length"))
     hashed = (listing.repartition(F.col("path"))
