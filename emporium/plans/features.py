@@ -239,17 +239,23 @@ ORDER_FEATURE_TAIL = [
 ]
 
 
-def build_order_features(tables: Mapping[str, DataFrame], check: bool = True) -> DataFrame:
+def build_order_features(tables: Mapping[str, DataFrame], check: bool = True,
+                         with_categories: bool = True) -> DataFrame:
     """One row per order of any status with customer columns, child totals and derived measures.
 
     ``tables`` holds the cleaned ``orders``, ``customers``, ``order_items``,
-    ``order_payments``, ``order_reviews`` and ``products``.
+    ``order_payments``, ``order_reviews`` and ``products``. Consumers that do
+    not need ``category_count`` pass ``with_categories=False``, which skips the
+    items-to-products join (a shuffle on a key that a best-selling product
+    skews); the column is then null.
     """
     if check:
         require_preconditions({k: tables[k] for k in
                                ["orders", "customers", "order_items", "order_payments",
                                 "order_reviews", "products"] if k in tables})
-    grain = _order_grain(tables, with_products=True)
+    grain = _order_grain(tables, with_products=with_categories)
+    if not with_categories:
+        grain = grain.withColumn("category_count", F.lit(None).cast("long"))
     flags = [c for c in tables["order_payments"].columns if c.startswith("flag_")]
     order_cols = [c for c in tables["orders"].columns]
     return grain.select(*order_cols, *ORDER_FEATURE_ADDED, *flags, *ORDER_FEATURE_TAIL)

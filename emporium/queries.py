@@ -29,15 +29,16 @@ def _clean(spark: SparkSession, data_dir: str, labels) -> dict[str, DataFrame]:
     return cleaning.clean_tables(read_raw_tables(spark, data_dir, labels), labels)
 
 
-def _order_features(spark: SparkSession, data_dir: str,
-                    check: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _order_features(spark: SparkSession, data_dir: str, check: bool = False,
+                    categories: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Order features over the cleaned inputs.
 
-    The feature-table queries run the fail-fast preconditions (``check``);
-    reports consume feature tables that passed them when they were built.
+    The feature-table queries run the fail-fast preconditions (``check``) and
+    carry ``category_count``; reports consume feature tables that passed the
+    preconditions when they were built and need no category count.
     """
     tables = _clean(spark, data_dir, FEATURE_INPUTS)
-    return features.build_order_features(tables, check=check), tables
+    return features.build_order_features(tables, check=check, with_categories=categories), tables
 
 
 # -- cleaning ---------------------------------------------------------------
@@ -91,18 +92,18 @@ def clean_translation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with customer columns, child totals, flags and derived measures."""
-    return _order_features(spark, data_dir, check=True)[0]
+    return _order_features(spark, data_dir, check=True, categories=True)[0]
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person, including people without orders."""
-    orders, tables = _order_features(spark, data_dir, check=True)
+    orders, tables = _order_features(spark, data_dir, check=True, categories=True)
     return features.build_customer_features(tables["customers"], orders)
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per catalog product with sales and a once-per-order rating."""
-    orders, tables = _order_features(spark, data_dir, check=True)
+    orders, tables = _order_features(spark, data_dir, check=True, categories=True)
     return features.build_product_features(tables["products"], tables["order_items"],
                                            tables["translation"], orders)
 
@@ -610,7 +611,7 @@ def event_replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-delivery probability at purchase time, trained before 2023 and scored after."""
-    orders, tables = _order_features(spark, data_dir)
+    orders, tables = _order_features(spark, data_dir, categories=True)
     return models.late_delivery_model(orders, tables["order_items"], tables["products"])
 
 

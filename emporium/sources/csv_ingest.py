@@ -28,6 +28,16 @@ def _read_one(spark: SparkSession, path: str) -> DataFrame:
                           .otherwise(F.col(f"`{c}`")).alias(c) for c in frame.columns])
 
 
+def _unbalanced_quotes(spark: SparkSession, path: str) -> bool:
+    """True when a file holds an odd number of quote characters (an unterminated field).
+
+    Escaped quotes are doubled, so a well-formed file always has an even count.
+    """
+    lines = spark.read.text(path)
+    quotes = lines.agg(F.sum(F.length("value") - F.length(F.regexp_replace("value", '"', "")))).first()[0]
+    return bool(quotes) and quotes % 2 == 1
+
+
 def load_csv_tables(spark: SparkSession, directory: str,
                     expected: Iterable[str]) -> dict[str, DataFrame]:
     """Every ``*.csv`` under ``directory`` as a text table keyed by file stem.
@@ -48,6 +58,9 @@ def load_csv_tables(spark: SparkSession, directory: str,
         if os.path.getsize(path) == 0:
             problems.append(f"{stem}: empty file")
             continue
+        if _unbalanced_quotes(spark, path):
+            problems.append(f"{stem}: unreadable (unterminated quoted field)")
+            continue
         try:
             frame = _read_one(spark, path)
             frame.agg(*[F.count(F.col(f"`{c}`")) for c in frame.columns]).collect()

@@ -2,16 +2,24 @@
 
 A verified write puts the table aside in a staging folder, reads it back,
 checks that the schema matches and that both sides hold the same rows as a
-multiset (``exceptAll`` both ways: values, nulls and repeats), and only then
-moves the staging folder to its final path. A failed check leaves the final
-path untouched. Row order is never compared.
+multiset (values, nulls and repeats), and only then moves the staging folder
+to its final path. A failed check leaves the final path untouched. Row order
+is never compared.
+
+By default the multiset comparison is an order-independent checksum: the row
+count and two sums of 64- and 32-bit row hashes (null markers included). The
+source side is observed while it is being written (``DataFrame.observe``), so
+the source plan runs once and the written copy is read once, with no shuffle.
+``exact=True`` compares with ``exceptAll`` both ways instead, which
+recomputes the source and shuffles both sides.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class SnapshotMismatchError(ValueError):
@@ -52,21 +60,38 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
 
 
-def verify_parquet(frame: DataFrame, path: str) -> DataFrame:
-    """Read ``path`` back and compare it with ``frame``; return the read-back table."""
-    spark = frame.sparkSession
-    written = spark.read.parquet(path)
+def checksum_aggregates(df: DataFrame) -> list[Column]:
+    """Row count and two order-independent row-hash sums; nulls are marked per column."""
+    parts = []
+    for c in df.columns:
+        parts += [F.col(f"`{c}`"), F.col(f"`{c}`").isNull()]
+    if not parts:
+        parts = [F.lit(0)]
+    return [F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.xxhash64(*parts).cast("decimal(38,0)")), F.lit(0)).alias("h64"),
+            F.coalesce(F.sum(F.hash(*parts).cast("decimal(38,0)")), F.lit(0)).alias("h32")]
+
+
+def _schema_matches(frame: DataFrame, written: DataFrame, path: str) -> None:
     if [(f.name, f.dataType) for f in written.schema.fields] != \
             [(f.name, f.dataType) for f in frame.schema.fields]:
         raise SnapshotMismatchError(f"schema of {path} differs: {written.schema.simpleString()} "
                                     f"vs {frame.schema.simpleString()}")
+
+
+def verify_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """Read ``path`` back and compare it with ``frame``; return the read-back table."""
+    spark = frame.sparkSession
+    written = spark.read.parquet(path)
+    _schema_matches(frame, written, path)
     if not same_rows(frame, written):
         raise SnapshotMismatchError(f"rows of {path} differ from the rows written")
     return written
 
 
-def write_verified_parquet(frame: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write aside, read back, compare exactly, then move into place; return the written table.
+def write_verified_parquet(frame: DataFrame, path: str, partition_by: list[str] | None = None,
+                           exact: bool = False) -> DataFrame:
+    """Write aside, read back, compare, then move into place; return the written table.
 
     The target must not exist yet: snapshots are immutable versions.
     """
@@ -74,14 +99,24 @@ def write_verified_parquet(frame: DataFrame, path: str, partition_by: list[str]
     if path_exists(spark, path):
         raise FileExistsError(f"snapshot path already exists: {path}")
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    writer = frame.write.mode("errorifexists")
+    if partition_by:
+        frame = frame.select(*[c for c in frame.columns if c not in partition_by], *partition_by)
+    observation = Observation(f"verify-{uuid.uuid4().hex[:8]}")
+    observed = frame if exact else frame.observe(observation, *checksum_aggregates(frame))
+    writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     try:
-        verify_parquet(frame if not partition_by else
-                       frame.select(*[c for c in frame.columns if c not in partition_by], *partition_by),
-                       staging)
+        if exact:
+            verify_parquet(frame, staging)
+        else:
+            written = spark.read.parquet(staging)
+            _schema_matches(frame, written, staging)
+            expected = observation.get
+            actual = written.agg(*checksum_aggregates(written)).first().asDict()
+            if {k: expected.get(k) for k in actual} != actual:
+                raise SnapshotMismatchError(f"rows of {staging} differ from the rows written")
     except Exception:
         remove_own(spark, staging)
         raise
