@@ -23,8 +23,8 @@ from emporium.operators.quality import require_quality
 from emporium.plans import cleaning, features, quality_rules, reconcile, reports, sql_reports, warehouse
 from emporium.schemas import RAW_REQUIRED, RAW_TABLES
 from emporium.sources.fingerprint import file_manifest, require_unchanged
-from emporium.sources.snapshot import (export_csv, move, path_exists, remove_own, same_rows,
-                                       write_verified_parquet)
+from emporium.sources.snapshot import (checksum_aggregates, export_csv, move, path_exists,
+                                       remove_own, write_verified_parquet)
 from emporium.sources.tables import MissingInputError, read_table, table_path
 
 
@@ -144,6 +144,12 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def same_contents(left: DataFrame, right: DataFrame) -> bool:
+    """Row count and order-independent row-hash sums agree (one pass over each side)."""
+    return (left.agg(*checksum_aggregates(left)).first().asDict()
+            == right.agg(*checksum_aggregates(right)).first().asDict())
+
+
 def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], database: str,
                   replace: bool = False) -> DataFrame:
     """Load the nine cleaned tables into catalog tables, parents first, and verify them.
@@ -169,7 +175,7 @@ def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], databas
         name = f"{database}.{label}__staging_{load_id}"
         cleaned[label].write.mode("errorifexists").saveAsTable(name)
         staged[label] = spark.table(name)
-        if not same_rows(cleaned[label], staged[label]):
+        if not same_contents(cleaned[label], staged[label]):
             raise LoadRefusedError(f"{label}: loaded rows differ from the cleaned table")
     for label in LOAD_ORDER:
         target = f"{database}.{label}"
@@ -187,7 +193,7 @@ def verify_load(spark: SparkSession, cleaned: Mapping[str, DataFrame],
     """Fifteen checks: nine tables, the order-metrics view and five SQL report twins."""
     results = []
     for label in LOAD_ORDER:
-        results.append((label, loaded[label].count(), same_rows(cleaned[label], loaded[label])))
+        results.append((label, loaded[label].count(), same_contents(cleaned[label], loaded[label])))
     sql_metrics = sql_reports.run(spark, "order_metrics", orders=loaded["orders"],
                                   customers=loaded["customers"], order_items=loaded["order_items"],
                                   order_payments=loaded["order_payments"],
