@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from emporium.functions.money import nan_to_null, to_money
 from emporium.functions.text import fold_text, pad_zip
@@ -214,10 +214,6 @@ def read_clean_tables(spark: SparkSession, data_dir: str, labels=None) -> dict[s
     return clean_tables(read_raw_tables(spark, data_dir, labels), labels)
 
 
-def is_numeric(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, NumericType)
-
-
 __all__ = ["CLEANERS", "FIXED_TRANSLATIONS", "RAW_TABLES", "clean_customers", "clean_geolocation",
            "clean_order_items", "clean_orders", "clean_payments", "clean_products",
            "clean_reviews", "clean_sellers", "clean_tables", "clean_translation",

@@ -23,19 +23,6 @@ RAW_TABLES = {
 
 EVENT_MESSAGES = "order_event_messages"
 
-# The grain of each cleaned table.
-CLEAN_KEYS = {
-    "customers": ["customer_id"],
-    "orders": ["order_id"],
-    "order_items": ["order_id", "order_item_id"],
-    "order_payments": ["order_id", "payment_sequential"],
-    "order_reviews": ["order_id"],
-    "products": ["product_id"],
-    "sellers": ["seller_id"],
-    "geolocation": ["geolocation_zip_code_prefix"],
-    "translation": ["product_category_name"],
-}
-
 # Columns each raw table must carry; extra columns pass through.
 RAW_REQUIRED = {
     "customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix",

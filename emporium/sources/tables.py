@@ -7,7 +7,6 @@ reach the Parquet reader from whatever the downstream plan selects.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +70,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths work with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_is_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
