@@ -367,8 +367,12 @@ def build_product_features(products: DataFrame, items: DataFrame, translation: D
 def build_customer_order_sequence(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each order's position in its buyer's history and the buyer's running payment.
 
-    The window is partitioned by person; a running total is sequential within
-    a person, and the window sorts and spills rather than buffering in memory.
+    Orders are ranked by purchase time, then order id, within each person. The
+    running values are an exact two-level prefix sum, so a person with a very
+    large share of all orders is never sorted in one task: ranks and running
+    sums are computed within (person, purchase month), and each block then
+    adds the counts and known payments of the person's earlier months, taken
+    from a small per-person-month table.
     """
     items = tables["order_items"].groupBy("order_id").agg(F.sum("price").alias("total_item_value"))
     payments = tables["order_payments"].groupBy("order_id").agg(
@@ -377,14 +381,28 @@ def build_customer_order_sequence(tables: Mapping[str, DataFrame]) -> DataFrame:
     orders = (tables["orders"].select("order_id", "customer_id", "order_status",
                                       "order_purchase_timestamp")
               .join(items, "order_id", "left").join(payments, "order_id", "left")
-              .join(people, "customer_id", "left"))
-    history = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    running = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return orders.select(
-        "order_id", "customer_unique_id", "order_purchase_timestamp", "total_item_value",
-        "total_payment",
-        F.row_number().over(history).alias("customer_order_number"),
-        F.sum("total_payment").over(running).cast("decimal(38,2)").alias("customer_running_payment"),
+              .join(people, "customer_id", "left")
+              .withColumn("_block", F.trunc(F.to_date("order_purchase_timestamp"), "month")))
+    person = "customer_unique_id"
+    within = Window.partitionBy(person, "_block").orderBy("order_purchase_timestamp", "order_id")
+    local = orders.withColumns({
+        "_rank": F.row_number().over(within),
+        "_paid": F.sum("total_payment").over(within.rowsBetween(Window.unboundedPreceding,
+                                                                 Window.currentRow)),
+    })
+    earlier = Window.partitionBy(person).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (orders.groupBy(person, "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                   F.sum("total_payment").alias("_pay"))
+              .select(person, "_block",
+                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+                      F.sum("_pay").over(earlier).alias("_pay_before")))
+    joined = local.join(blocks, [person, "_block"], "left")
+    running = F.when(F.col("_paid").isNull() & F.col("_pay_before").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_pay_before"), F.lit(0)) + F.coalesce(F.col("_paid"), F.lit(0)))
+    return joined.select(
+        "order_id", person, "order_purchase_timestamp", "total_item_value", "total_payment",
+        (F.col("_n_before") + F.col("_rank")).cast("int").alias("customer_order_number"),
+        running.cast("decimal(38,2)").alias("customer_running_payment"),
         "order_status",
     )
 

@@ -66,3 +66,19 @@ def test_customer_segments_cover_every_person_with_orders(spark, sf001):
     assert set(segments["customer_unique_id"]) == set(people.loc[people.order_count > 0,
                                                                   "customer_unique_id"])
     assert set(segments["segment"]) <= {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_sequence_equals_a_single_window_per_person(spark, data_root, folder):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    got = queries.customer_order_sequence(spark, os.path.join(data_root, folder))
+    history = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    expected = got.select(
+        "order_id", F.row_number().over(history).alias("n"),
+        F.sum("total_payment").over(history.rowsBetween(Window.unboundedPreceding, 0))
+        .cast("decimal(38,2)").alias("r"))
+    joined = got.join(expected, "order_id")
+    bad = joined.where((F.col("n") != F.col("customer_order_number"))
+                       | ~F.col("r").eqNullSafe(F.col("customer_running_payment")))
+    assert joined.count() == got.count() and bad.count() == 0
