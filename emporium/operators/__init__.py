@@ -1,0 +1 @@
+"""Generic operators that work on any table: quality checks, profiles, diffs, keys, statistics."""

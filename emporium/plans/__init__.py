@@ -1,0 +1 @@
+"""The marketplace jobs: cleaning, features, reports, star schema, reconciliation, refresh, models."""

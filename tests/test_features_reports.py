@@ -172,3 +172,21 @@ def test_customer_order_sequence(tables):
     rows = _by(features.build_customer_order_sequence(tables), "order_id")
     assert rows["o1"].customer_order_number == 1 and rows["o2"].customer_order_number == 2
     assert rows["o2"].customer_running_payment == Decimal("106.00")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables):
+    def snapshot():
+        orders = features.build_order_features(tables)
+        monthly = reports.monthly_sales(orders)
+        return (sorted(tuple(r) for r in orders.select(
+                    "order_id", "order_purchase_timestamp", "delivery_duration_days",
+                    "delivery_delay_days", "purchase_hour", "purchase_month").collect()),
+                sorted(tuple(r) for r in monthly.collect()))
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
