@@ -4,9 +4,8 @@ Spark's ``median``/``percentile`` aggregates hold every distinct value of a
 group in one in-memory map on the final reducer. A ZIP prefix or seller that
 holds a third of all rows would then have to fit in one task's heap. These
 operators first count each (group, value) pair, which is a partial aggregate
-spread over all tasks, and then read the order statistics off a running count
-over the sorted distinct values. The window sorts and spills to disk instead
-of holding a hash map.
+spread over all tasks, and then read the order statistics off running counts
+over sorted distinct values, sorting only small slices of a group.
 """
 
 from __future__ import annotations
@@ -17,29 +16,78 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_median(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
-    """Median of ``value`` per group: the mean of the two middle values for an even count.
+def holds(position: str, start: str, end: str) -> F.Column:
+    """True when a 0-based position falls in the half-open range [start, end)."""
+    return (F.col(position) >= F.col(start)) & (F.col(position) < F.col(end))
 
-    Null values are ignored; groups with no value are absent.
-    """
-    keys = list(keys)
-    counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
+
+def _median_from_positions(ranked: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
+    v = F.col(value)
+    holds_lo = holds("_lo", "_start", "_end")
+    holds_hi = holds("_hi", "_start", "_end")
+    middle = ranked.where(holds_lo | holds_hi).groupBy(*keys).agg(
+        F.max(F.when(holds_lo, v)).alias("_a"),
+        F.max(F.when(holds_hi, v)).alias("_b_value"))
+    return middle.select(*keys, ((F.col("_a") + F.col("_b_value")) / 2).alias(alias))
+
+
+def _median_in_one_window(counted: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
     ranked = (counted
               .withColumn("_end", F.sum("_n").over(running))
-              .withColumn("_total", F.sum("_n").over(whole))
+              .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys)))
               .withColumn("_start", F.col("_end") - F.col("_n"))
               .withColumn("_lo", F.floor((F.col("_total") - 1) / 2))
               .withColumn("_hi", F.floor(F.col("_total") / 2)))
-    holds_lo = (F.col("_lo") >= F.col("_start")) & (F.col("_lo") < F.col("_end"))
-    holds_hi = (F.col("_hi") >= F.col("_start")) & (F.col("_hi") < F.col("_end"))
-    middle = ranked.where(holds_lo | holds_hi).groupBy(*keys).agg(
-        F.max(F.when(holds_lo, F.col(value))).alias("_a"),
-        F.max(F.when(holds_hi, F.col(value))).alias("_b"))
-    return middle.select(*keys, ((F.col("_a") + F.col("_b")) / 2).alias(alias))
+    return _median_from_positions(ranked, keys, value, alias)
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, alias: str,
+                 buckets: int = 64, split_above: int = 2_000_000) -> DataFrame:
+    """Median of ``value`` per group: the mean of the two middle values for an even count.
+
+    Null values are ignored; groups with no value are absent. The result is
+    exact either way. Values are first counted per (group, value). When no
+    group has more than ``split_above`` rows (one small aggregate decides),
+    each group's distinct values are ranked in one window partition. Above
+    that, a hot group is not sorted in one task: each group's distinct values
+    are cut into ``buckets`` ranges at approximate quantiles (a bounded-memory
+    sketch), per-bucket counts locate the one or two buckets holding the
+    middle positions, and only those buckets are sorted, each in its own
+    window partition.
+    """
+    keys = list(keys)
+    v = F.col(value)
+    known = df.where(v.isNotNull())
+    counted = known.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    largest = known.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= split_above:
+        return _median_in_one_window(counted, keys, value, alias)
+    probabilities = [i / buckets for i in range(1, buckets)]
+    edges = counted.groupBy(*keys).agg(
+        F.percentile_approx(value, probabilities, 10 * buckets).alias("_edges"))
+    bucketed = (counted.join(edges, keys)
+                .withColumn("_b", F.size(F.filter("_edges", lambda e: e < v)))
+                .drop("_edges"))
+    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+    in_order = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    located = (per_bucket
+               .withColumn("_bend", F.sum("_bn").over(in_order))
+               .withColumn("_total", F.sum("_bn").over(whole))
+               .withColumn("_bstart", F.col("_bend") - F.col("_bn"))
+               .withColumn("_lo", F.floor((F.col("_total") - 1) / 2))
+               .withColumn("_hi", F.floor(F.col("_total") / 2)))
+    targets = (located.where(holds("_lo", "_bstart", "_bend") | holds("_hi", "_bstart", "_bend"))
+               .select(*keys, "_b", "_bstart", "_lo", "_hi"))
+    running = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (bucketed.join(targets, [*keys, "_b"])
+              .withColumn("_end", F.col("_bstart") + F.sum("_n").over(running))
+              .withColumn("_start", F.col("_end") - F.col("_n")))
+    return _median_from_positions(ranked, keys, value, alias)
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:

@@ -34,6 +34,8 @@ def test_group_median_and_mode_match_python(spark):
     rows += [(9, None, None)]
     df = spark.createDataFrame(rows, "g int, v double, s string")
     medians = {r.g: r.m for r in group_median(df, ["g"], "v", "m").collect()}
+    split = {r.g: r.m for r in group_median(df, ["g"], "v", "m", buckets=4, split_above=0).collect()}
+    assert split == medians
     modes = {r.g: r.s for r in group_mode(df, ["g"], "s", "s").collect()}
     for g in range(6):
         values = [v for gg, v, _ in rows if gg == g and v is not None]
