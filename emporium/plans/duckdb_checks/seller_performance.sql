@@ -1,0 +1,39 @@
+-- Per seller over all orders: item money and once-per-order delivery, lateness and rating, with state.
+WITH reviews AS (
+    SELECT order_id, review_score
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY order_id
+              ORDER BY CAST(review_answer_timestamp AS TIMESTAMP) DESC NULLS FIRST, review_id DESC) AS rn
+          FROM raw_order_reviews)
+    WHERE rn = 1
+),
+orders AS (
+    SELECT order_id,
+           (epoch_us(CAST(order_delivered_customer_date AS TIMESTAMP))
+            - epoch_us(CAST(order_purchase_timestamp AS TIMESTAMP))) / 86400000000.0 AS duration,
+           date_diff('day', CAST(CAST(order_estimated_delivery_date AS TIMESTAMP) AS DATE),
+                     CAST(CAST(order_delivered_customer_date AS TIMESTAMP) AS DATE)) > 0 AS is_late
+    FROM raw_orders
+),
+enriched AS (
+    SELECT i.seller_id, i.order_id, CAST(i.price AS DECIMAL(18, 2)) AS price,
+           CAST(i.freight_value AS DECIMAL(18, 2)) AS freight, o.duration, o.is_late, r.review_score
+    FROM raw_order_items i JOIN orders o USING (order_id) LEFT JOIN reviews r USING (order_id)
+),
+items AS (
+    SELECT seller_id, count(*) AS units, sum(price) AS item_revenue, sum(freight) AS freight
+    FROM enriched GROUP BY seller_id
+),
+per_order AS (
+    SELECT seller_id, count(*) AS order_count, avg(duration) AS average_delivery_days,
+           (count(*) FILTER (WHERE is_late))::DOUBLE / nullif(count(is_late), 0) AS late_delivery_rate,
+           count(is_late) AS known_delivery_outcomes, avg(review_score) AS average_review_score
+    FROM (SELECT DISTINCT seller_id, order_id, duration, is_late, review_score FROM enriched)
+    GROUP BY seller_id
+),
+sellers AS (
+    SELECT seller_id, seller_state FROM raw_sellers
+)
+SELECT i.seller_id, i.units, i.item_revenue, i.freight, o.order_count, o.average_delivery_days,
+       o.late_delivery_rate, o.known_delivery_outcomes, o.average_review_score, s.seller_state
+FROM items i LEFT JOIN per_order o USING (seller_id) LEFT JOIN sellers s USING (seller_id)
