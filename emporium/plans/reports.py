@@ -236,10 +236,6 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
             .orderBy("cohort_month", "month_offset"))
 
 
-class AsOfError(ValueError):
-    """Raised when an RFM reference date precedes a purchase it must cover."""
-
-
 def customer_rfm(orders: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Per person: frequency, last purchase, monetary value and recency in days.
 
