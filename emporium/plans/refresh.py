@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.diff import frame_diff
@@ -144,10 +144,9 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def same_contents(left: DataFrame, right: DataFrame) -> bool:
-    """Row count and order-independent row-hash sums agree (one pass over each side)."""
-    return (left.agg(*checksum_aggregates(left)).first().asDict()
-            == right.agg(*checksum_aggregates(right)).first().asDict())
+def checksum_of(df: DataFrame) -> dict:
+    """Row count and order-independent row-hash sums of a table (one pass)."""
+    return df.agg(*checksum_aggregates(df)).first().asDict()
 
 
 def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], database: str,
@@ -170,12 +169,14 @@ def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], databas
     if populated and not replace:
         raise LoadRefusedError(f"targets already populated: {populated}")
     load_id = uuid.uuid4().hex[:8]
-    staged = {}
+    expected = {}
     for label in LOAD_ORDER:
         name = f"{database}.{label}__staging_{load_id}"
-        cleaned[label].write.mode("errorifexists").saveAsTable(name)
-        staged[label] = spark.table(name)
-        if not same_contents(cleaned[label], staged[label]):
+        observation = Observation(f"load-{label}-{load_id}")
+        (cleaned[label].observe(observation, *checksum_aggregates(cleaned[label]))
+         .write.mode("errorifexists").saveAsTable(name))
+        expected[label] = {k: observation.get.get(k) for k in ("rows", "h64", "h32")}
+        if checksum_of(spark.table(name)) != expected[label]:
             raise LoadRefusedError(f"{label}: loaded rows differ from the cleaned table")
     for label in LOAD_ORDER:
         target = f"{database}.{label}"
@@ -183,17 +184,23 @@ def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], databas
             spark.sql(f"ALTER TABLE {target} RENAME TO {database}.{label}__replaced_{load_id}")
         spark.sql(f"ALTER TABLE {database}.{label}__staging_{load_id} RENAME TO {target}")
     loaded = {label: spark.table(f"{database}.{label}") for label in LOAD_ORDER}
-    verify_load(spark, cleaned, loaded)
+    verify_load(spark, cleaned, loaded, expected)
     return _union([loaded[label].agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(label).alias("table"), "rows") for label in LOAD_ORDER])
 
 
 def verify_load(spark: SparkSession, cleaned: Mapping[str, DataFrame],
-                loaded: Mapping[str, DataFrame]) -> list[tuple[str, int, bool]]:
-    """Fifteen checks: nine tables, the order-metrics view and five SQL report twins."""
+                loaded: Mapping[str, DataFrame],
+                expected: Mapping[str, dict]) -> list[tuple[str, int, bool]]:
+    """Fifteen checks: nine tables, the order-metrics view and five SQL report twins.
+
+    Tables are compared with the checksums observed while their sources were
+    written; the view and the reports are compared value by value.
+    """
     results = []
     for label in LOAD_ORDER:
-        results.append((label, loaded[label].count(), same_contents(cleaned[label], loaded[label])))
+        found = checksum_of(loaded[label])
+        results.append((label, found["rows"], found == expected[label]))
     sql_metrics = sql_reports.run(spark, "order_metrics", orders=loaded["orders"],
                                   customers=loaded["customers"], order_items=loaded["order_items"],
                                   order_payments=loaded["order_payments"],

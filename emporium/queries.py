@@ -7,19 +7,19 @@ as a lazy plan; the caller decides whether to collect, count or write it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from emporium.operators.quality import require_quality
 from emporium.operators import profile
 from emporium.operators.diff import frame_diff as diff_frames
+from emporium.operators.quality import require_quality
 from emporium.plans import (cleaning, diagnostics, features, models, quality_rules, reconcile,
                             refresh, reports, sql_reports, warehouse)
-from emporium.sources.tables import read_event_messages
+from emporium.session import new_work_dir
+from emporium.sources.tables import read_event_messages, read_raw_tables, table_path
 from emporium.streaming import events as stream_events
 from emporium.streaming import ingest as stream_ingest
-from emporium.session import new_work_dir
-from emporium.sources.tables import read_raw_tables
 
 FEATURE_INPUTS = ["orders", "customers", "order_items", "order_payments", "order_reviews",
                   "products", "translation"]
@@ -407,7 +407,6 @@ def event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> stream_ingest.IngestPaths:
-    from emporium.sources.tables import table_path
     paths = stream_ingest.IngestPaths.under(new_work_dir(spark, "event-ingest"))
     stream_ingest.run_ingest(spark, table_path(data_dir, "order_event_messages"), paths)
     return paths
@@ -576,7 +575,6 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned tables into a fresh catalog database, verified; rows per table."""
-    import uuid
     cleaned = _clean(spark, data_dir, list(cleaning.CLEANERS))
     return refresh.database_load(spark, cleaned, f"emporium_load_{uuid.uuid4().hex[:8]}")
 
@@ -596,7 +594,6 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole gated batch refresh for one new run; rows per stage."""
-    import uuid
     return refresh.gated_refresh(spark, data_dir, new_work_dir(spark, "refresh"),
                                  run_id=uuid.uuid4().hex[:12])
 
@@ -633,9 +630,3 @@ def monthly_revenue_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, _ = _order_features(spark, data_dir)
     return reports.monthly_sales(reports.select_orders(orders, ["delivered"]))
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           {"DataFrame", "SparkSession", "F", "annotations", "cleaning", "features", "reports",
-            "read_raw_tables", "FEATURE_INPUTS", "quality_rules", "require_quality",
-            "new_work_dir", "sql_reports", "warehouse", "read_event_messages", "stream_events",
-            "stream_ingest", "profile", "diff_frames", "diagnostics", "reconcile", "refresh", "models"}]
