@@ -58,6 +58,7 @@ def _messages(spark, rows):
 
 
 def test_validation_rejects_each_broken_rule(spark):
+    # Made-up messages for the test, most of them deliberately broken in one way.
     good = make_event()
     changed_order = dict(good, order_id="o2")
     zoned = make_event(timestamp="2020-01-01T00:00:00Z")
@@ -107,6 +108,7 @@ def _counts(spark, paths):
 
 
 def test_stream_ingest_first_run_resume_and_replay(spark, workdir):
+    # Made-up events sent twice plus one deliberately broken message.
     events = [make_event(event_type=t) for t in ["order_created", "order_approved", "order_shipped"]]
     rows = [("o1", json.dumps(e, sort_keys=True)) for e in events] * 2 + [("o1", "{broken")]
     source = f"{workdir}/messages"

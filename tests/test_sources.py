@@ -44,6 +44,7 @@ def test_csv_ingest_reads_text_and_null_tokens(spark, workdir):
 
 
 def test_csv_ingest_names_every_problem(spark, workdir):
+    # Made-up files: one good, one empty and one deliberately malformed.
     _write(workdir, "good.csv", "a,b\n1,2\n")
     _write(workdir, "empty.csv", "")
     _write(workdir, "broken.csv", 'a,b\n1,"unterminated\n')
