@@ -12,8 +12,10 @@ readers should resolve one run and read every table of that run.
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,21 @@ from emporium.sources.snapshot import (checksum_aggregates, export_csv, move, pa
 from emporium.sources.tables import MissingInputError, read_table, table_path
 
 
+WRITE_THREADS = 4
+
+
+def write_all(frames: Mapping[str, DataFrame], path_of: Callable[[str], str]) -> dict[str, DataFrame]:
+    """Verified writes of several independent tables, submitted as concurrent Spark jobs.
+
+    Small tables leave most executor slots idle when written one after
+    another; the scheduler interleaves their tasks instead.
+    """
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = {name: pool.submit(write_verified_parquet, frame, path_of(name))
+                   for name, frame in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
@@ -76,7 +93,7 @@ def raw_ingest(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     if problems:
         raise MissingInputError("; ".join(problems))
     manifest = fingerprint_sources(spark, data_dir, run_dir)
-    written = {label: write_verified_parquet(df, f"{run_dir}/raw/{label}") for label, df in tables.items()}
+    written = write_all(tables, lambda label: f"{run_dir}/raw/{label}")
     require_unchanged(manifest, source_manifest(spark, data_dir))
     return _union([df.agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(RAW_TABLES[label]).alias("table"), "row_count",
@@ -102,8 +119,7 @@ def cleaning_run(spark: SparkSession, raw: Mapping[str, DataFrame], run_dir: str
     """Apply the nine cleaners and write the cleaned layer; rows in and out per table."""
     cleaned = cleaning.clean_tables(raw)
     staging = f"{run_dir}/cleaned.staging"
-    for label, df in cleaned.items():
-        write_verified_parquet(df, f"{staging}/{label}")
+    write_all(cleaned, lambda label: f"{staging}/{label}")
     move(spark, staging, f"{run_dir}/cleaned")
     return reconcile.row_counts(raw, read_layer(spark, f"{run_dir}/cleaned", list(cleaned)))
 
@@ -118,7 +134,7 @@ def feature_build(spark: SparkSession, cleaned: Mapping[str, DataFrame], run_dir
     """
     built = features.build_feature_tables(cleaned, check=True)
     staging = f"{run_dir}/features.staging"
-    written = {name: write_verified_parquet(df, f"{staging}/{name}") for name, df in built.items()}
+    written = write_all(built, lambda name: f"{staging}/{name}")
     checks = reconcile.feature_checks(cleaned, written)
     checks = write_verified_parquet(checks, f"{staging}/reconciliation")
     try:
@@ -247,7 +263,7 @@ def warehouse_refresh(spark: SparkSession, cleaned: Mapping[str, DataFrame], sta
     version_dir = f"{star_root}/{version}"
     staging = f"{version_dir}.staging"
     star = warehouse.build_star(cleaned, features.build_order_metrics(cleaned))
-    written = {name: write_verified_parquet(star[name], f"{staging}/{name}") for name in STAR_TABLES}
+    written = write_all({name: star[name] for name in STAR_TABLES}, lambda name: f"{staging}/{name}")
     checks = write_verified_parquet(warehouse.warehouse_checks(written, cleaned),
                                     f"{staging}/_checks")
     try:
@@ -271,8 +287,9 @@ def report_bundle(spark: SparkSession, order_features: DataFrame, tables: Mappin
     """Select orders once and write the ten reports as CSV; one row per report with its rows."""
     built = reports.build_reports(order_features, tables["order_items"], tables["products"],
                                   tables["translation"], tables["sellers"], statuses, start, end)
-    for name, frame in built.items():
-        export_csv(frame, f"{out_dir}/{name}")
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        for future in [pool.submit(export_csv, frame, f"{out_dir}/{name}") for name, frame in built.items()]:
+            future.result()
     return _union([spark.read.option("header", True).csv(f"{out_dir}/{name}")
                    .agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("report"), "rows",
@@ -296,25 +313,26 @@ def gated_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str,
         return spark.read.parquet(summary_path)
     stages = []
 
-    def stage(name: str, frame: DataFrame) -> DataFrame:
-        rows = frame.count()
-        stages.append((name, rows))
-        return frame
+    def stage(name: str, run) -> None:
+        started = time.perf_counter()
+        rows = run().count()
+        stages.append((name, rows, round(time.perf_counter() - started, 3)))
 
-    stage("ingest", raw_ingest(spark, data_dir, run_dir))
+    stage("ingest", lambda: raw_ingest(spark, data_dir, run_dir))
     raw = read_layer(spark, f"{run_dir}/raw")
-    stage("validate_raw", gate(spark, quality_rules.raw_gate_findings(raw), f"{run_dir}/raw_findings"))
-    stage("clean", cleaning_run(spark, raw, run_dir))
+    stage("validate_raw", lambda: gate(spark, quality_rules.raw_gate_findings(raw),
+                                       f"{run_dir}/raw_findings"))
+    stage("clean", lambda: cleaning_run(spark, raw, run_dir))
     cleaned = read_layer(spark, f"{run_dir}/cleaned")
-    stage("validate_clean", gate(spark, quality_rules.clean_gate_findings(cleaned),
-                                 f"{run_dir}/clean_findings"))
-    stage("transform", feature_build(spark, cleaned, run_dir))
+    stage("validate_clean", lambda: gate(spark, quality_rules.clean_gate_findings(cleaned),
+                                         f"{run_dir}/clean_findings"))
+    stage("transform", lambda: feature_build(spark, cleaned, run_dir))
     if with_database and database:
-        stage("load_database", database_load(spark, cleaned, database, replace=True))
-    stage("warehouse", warehouse_refresh(spark, cleaned, f"{run_dir}/star", "v1"))
+        stage("load_database", lambda: database_load(spark, cleaned, database, replace=True))
+    stage("warehouse", lambda: warehouse_refresh(spark, cleaned, f"{run_dir}/star", "v1"))
     order_features = spark.read.parquet(f"{run_dir}/features/order_features")
-    stage("analytics", report_bundle(spark, order_features, cleaned, f"{run_dir}/reports"))
-    summary = spark.createDataFrame(stages, "stage string, rows bigint").withColumn(
+    stage("analytics", lambda: report_bundle(spark, order_features, cleaned, f"{run_dir}/reports"))
+    summary = spark.createDataFrame(stages, "stage string, rows bigint, seconds double").withColumn(
         "run_id", F.lit(run_id)).withColumn("run_dir", F.lit(run_dir))
     summary.write.mode("errorifexists").parquet(summary_path)
     return spark.read.parquet(summary_path)
