@@ -170,3 +170,43 @@ def test_gates_on_fixture(spark):
     broken["orders"] = raw["orders"].unionByName(raw["orders"].limit(1))
     with pytest.raises(dq.QualityGateError):
         dq.require_quality(quality_rules.raw_gate_findings(broken))
+
+
+def test_nan_amounts_and_measures_are_missing(spark):
+    raw = raw_tables(spark)
+    raw["products"] = raw["products"].withColumn(
+        "product_weight_g", F.when(F.col("product_id") == "p3", F.lit(float("nan")))
+        .otherwise(F.col("product_weight_g")))
+    raw["order_payments"] = raw["order_payments"].withColumn(
+        "payment_value", F.when(F.col("payment_sequential") == 3, F.lit(float("nan")))
+        .otherwise(F.col("payment_value")))
+    cleaned = cleaning.clean_tables(raw)
+    p3 = cleaned["products"].where(F.col("product_id") == "p3").first()
+    assert p3.product_weight_g is None and p3.flag_zero_weight is False
+    paid = cleaned["order_payments"].where(F.col("payment_sequential") == 3).first()
+    assert paid.payment_value is None
+
+
+def test_constraint_kinds_on_a_broken_variant(spark):
+    # A made-up broken variant of the fixture: a repeated key, a negative price,
+    # a six-digit ZIP, a zero item number, an out-of-range score and an orphan payment.
+    raw = raw_tables(spark)
+    raw["orders"] = raw["orders"].unionByName(raw["orders"].limit(1))
+    raw["order_items"] = raw["order_items"].withColumn(
+        "price", F.when(F.col("order_item_id") == 2, F.lit(-1.0)).otherwise(F.col("price"))
+    ).withColumn("order_item_id", F.when(F.col("order_id") == "o2", F.col("order_item_id") - 1)
+                 .otherwise(F.col("order_item_id")))
+    raw["customers"] = raw["customers"].withColumn(
+        "customer_zip_code_prefix", F.when(F.col("customer_id") == "c4", F.lit(123456))
+        .otherwise(F.col("customer_zip_code_prefix")))
+    raw["order_reviews"] = raw["order_reviews"].withColumn("review_score", F.lit(7))
+    raw["order_payments"] = raw["order_payments"].withColumn(
+        "order_id", F.when(F.col("payment_sequential") == 3, F.lit("ghost")).otherwise(F.col("order_id")))
+    found = {(r.table, r.column, r.kind): r["count"]
+             for r in quality_rules.constraint_violations(cleaning.clean_tables(raw)).collect()}
+    assert found[("orders", "order_id", "primary_key")] == 1
+    assert found[("order_items", "price", "non_negative")] == 2
+    assert found[("customers", "customer_zip_code_prefix", "zip_format")] == 1
+    assert found[("order_items", "order_item_id", "positive")] == 1
+    assert found[("order_reviews", "review_score", "score_range")] == 2
+    assert found[("order_payments", "order_id", "foreign_key")] == 1
