@@ -32,7 +32,8 @@ def percent_of(count: Column, rows: Column) -> Column:
     return F.coalesce(F.round(exact, 2).cast("double"), F.lit(0.0))
 
 
-def _shape(df: DataFrame) -> DataFrame:
+def shape_findings(df: DataFrame) -> DataFrame:
+    """Select and cast the finding columns in their fixed order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FINDING_SCHEMA.fields])
 
 
@@ -41,9 +42,13 @@ def empty_findings(spark: SparkSession) -> DataFrame:
 
 
 def union_findings(spark: SparkSession, frames: Iterable[DataFrame]) -> DataFrame:
-    out = empty_findings(spark)
-    for frame in frames:
-        out = out.unionByName(_shape(frame))
+    """Stack finding frames; every producer here already returns the finding shape."""
+    frames = list(frames)
+    if not frames:
+        return empty_findings(spark)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.union(frame)
     return out
 
 
@@ -71,7 +76,7 @@ def row_rule_findings(df: DataFrame, table: str, rules: Sequence[RowRule]) -> Da
                                  F.col(f"_r{i}").alias("count"), F.lit(r.message).alias("message"))
                         for i, r in enumerate(rules)])
     exploded = counts.select("_rows", F.explode(entries).alias("_f")).select("_rows", "_f.*")
-    return _shape(exploded.where(F.col("count") > 0).select(
+    return shape_findings(exploded.where(F.col("count") > 0).select(
         F.lit(table).alias("table"), "check", "column", "count",
         percent_of(F.col("count"), F.col("_rows")).alias("percent"), "severity",
         F.format_string("%s: %d rows (%s)", F.col("message"), F.col("count"),
@@ -130,7 +135,7 @@ def duplicates(df: DataFrame, table: str) -> DataFrame:
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     counts = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
                         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("count"))
-    return _shape(counts.where(F.col("count") > 0).select(
+    return shape_findings(counts.where(F.col("count") > 0).select(
         F.lit(table).alias("table"), F.lit("duplicates").alias("check"),
         F.lit("all").alias("column"), "count",
         percent_of(F.col("count"), F.col("_rows")).alias("percent"),
@@ -157,7 +162,7 @@ def unique_values(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         F.struct(F.lit("unique_values").alias("check"), F.col("_repeats").alias("count"),
                  F.lit(f"{label} is not unique").alias("message")))
     rows = counts.select("_rows", F.explode(entries).alias("_f")).select("_rows", "_f.*")
-    return _shape(rows.where(F.col("count") > 0).select(
+    return shape_findings(rows.where(F.col("count") > 0).select(
         F.lit(table).alias("table"), "check", F.lit(label).alias("column"), "count",
         percent_of(F.col("count"), F.col("_rows")).alias("percent"),
         F.lit("error").alias("severity"), "message"))
@@ -176,7 +181,7 @@ def data_type(df: DataFrame, table: str, column: str, expected: str) -> DataFram
     spark = df.sparkSession
     if column not in df.columns:
         counts = df.agg(F.count(F.lit(1)).alias("count"))
-        return _shape(counts.select(
+        return shape_findings(counts.select(
             F.lit(table).alias("table"), F.lit("missing_column").alias("check"),
             F.lit(column).alias("column"), "count",
             percent_of(F.col("count"), F.col("count")).alias("percent"),
@@ -187,7 +192,7 @@ def data_type(df: DataFrame, table: str, column: str, expected: str) -> DataFram
         return empty_findings(spark)
     counts = df.agg(F.count(F.lit(1)).alias("_rows"),
                     F.count_if(F.col(column).isNull()).alias("count"))
-    return _shape(counts.select(
+    return shape_findings(counts.select(
         F.lit(table).alias("table"), F.lit("data_type").alias("check"),
         F.lit(column).alias("column"), "count",
         percent_of(F.col("count"), F.col("_rows")).alias("percent"),
@@ -227,21 +232,21 @@ def categorical(df: DataFrame, table: str, column: str,
         bad = counts.where(~F.col("spelling").isin(list(allowed)))
         invalid = bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("count"),
                           F.slice(F.sort_array(F.collect_list("spelling")), 1, 5).alias("_ex"))
-        frames.append(invalid.withColumn("_rows", rows).where(F.col("count") > 0).select(
+        frames.append(shape_findings(invalid.withColumn("_rows", rows).where(F.col("count") > 0).select(
             F.lit(table).alias("table"), F.lit("invalid_category").alias("check"),
             F.lit(column).alias("column"), "count",
             percent_of(F.col("count"), F.col("_rows")).alias("percent"),
             F.lit("error").alias("severity"),
             F.format_string("%s: unexpected values, e.g. %s", F.lit(column),
-                            F.array_join("_ex", ", ")).alias("message")))
+                            F.array_join("_ex", ", ")).alias("message"))))
     incons = counts.where(F.col("spellings") > 1).agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("count"))
-    frames.append(incons.withColumn("_rows", rows).where(F.col("count") > 0).select(
+    frames.append(shape_findings(incons.withColumn("_rows", rows).where(F.col("count") > 0).select(
         F.lit(table).alias("table"), F.lit("inconsistent_category").alias("check"),
         F.lit(column).alias("column"), "count",
         percent_of(F.col("count"), F.col("_rows")).alias("percent"),
         F.lit("warning").alias("severity"),
-        F.lit(f"{column}: values with several spellings").alias("message")))
+        F.lit(f"{column}: values with several spellings").alias("message"))))
     return union_findings(spark, frames)
 
 
@@ -273,7 +278,7 @@ def outliers(df: DataFrame, table: str, column: str, factor: float = 1.5,
     v = F.col(column).cast("double")
     counts = df.agg(F.count(F.lit(1)).alias("_rows"),
                     F.count_if((v < lower) | (v > upper)).alias("count"))
-    return _shape(counts.where(F.col("count") > 0).select(
+    return shape_findings(counts.where(F.col("count") > 0).select(
         F.lit(table).alias("table"), F.lit("outliers").alias("check"),
         F.lit(column).alias("column"), "count",
         percent_of(F.col("count"), F.col("_rows")).alias("percent"),
@@ -291,7 +296,7 @@ def referential(child: DataFrame, parent: DataFrame, child_table: str, child_col
     orphans = (children.where(F.col("_k").isNotNull()).join(keys, "_k", "left_anti")
                .agg(F.count(F.lit(1)).alias("count")))
     rows = child.agg(F.count(F.lit(1))).scalar()
-    return _shape(orphans.withColumn("_rows", rows).where(F.col("count") > 0).select(
+    return shape_findings(orphans.withColumn("_rows", rows).where(F.col("count") > 0).select(
         F.lit(child_table).alias("table"), F.lit("referential_integrity").alias("check"),
         F.lit(child_column).alias("column"), "count",
         percent_of(F.col("count"), F.col("_rows")).alias("percent"),
@@ -308,7 +313,7 @@ def childless_parents(parent: DataFrame, child: DataFrame, parent_table: str, co
     lonely = (parent.select(F.col(column).alias("_k")).join(keys, "_k", "left_anti")
               .agg(F.count(F.lit(1)).alias("count")))
     rows = parent.agg(F.count(F.lit(1))).scalar()
-    return _shape(lonely.withColumn("_rows", rows).where(F.col("count") > 0).select(
+    return shape_findings(lonely.withColumn("_rows", rows).where(F.col("count") > 0).select(
         F.lit(parent_table).alias("table"), F.lit("unreferenced_parent").alias("check"),
         F.lit(column).alias("column"), "count",
         percent_of(F.col("count"), F.col("_rows")).alias("percent"),

@@ -358,13 +358,14 @@ def constraint_violations(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     frames = [_fused(cleaned, rules)]
     for label, key in CONSTRAINT_KEYS.items():
         found = dq.unique_values(cleaned[label], label, key)
-        frames.append(found.groupBy("table", "column").agg(F.sum("count").alias("count"))
-                      .select("table", F.lit("primary_key").alias("check"), "column", "count",
-                              F.lit(None).cast("double").alias("percent"),
-                              F.lit("error").alias("severity"), F.lit("").alias("message")))
+        frames.append(dq.shape_findings(
+            found.groupBy("table", "column").agg(F.sum("count").alias("count"))
+            .select("table", F.lit("primary_key").alias("check"), "column", "count",
+                    F.lit(None).cast("double").alias("percent"),
+                    F.lit("error").alias("severity"), F.lit("").alias("message"))))
     for child, parent, column in CONSTRAINT_LINKS:
-        frames.append(dq.referential(cleaned[child], cleaned[parent], child, column)
-                      .withColumn("check", F.lit("foreign_key")))
+        frames.append(dq.shape_findings(dq.referential(cleaned[child], cleaned[parent], child, column)
+                                        .withColumn("check", F.lit("foreign_key"))))
     found = dq.union_findings(spark, frames)
     return found.where(F.col("count") > 0).select(
         "table", "column", F.col("check").alias("kind"), "count")
