@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.diff import frame_diff
@@ -188,10 +188,8 @@ def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], databas
     expected = {}
     for label in LOAD_ORDER:
         name = f"{database}.{label}__staging_{load_id}"
-        observation = Observation(f"load-{label}-{load_id}")
-        (cleaned[label].observe(observation, *checksum_aggregates(cleaned[label]))
-         .write.mode("errorifexists").saveAsTable(name))
-        expected[label] = {k: observation.get.get(k) for k in ("rows", "h64", "h32")}
+        expected[label] = checksum_of(cleaned[label])
+        cleaned[label].write.mode("errorifexists").saveAsTable(name)
         if checksum_of(spark.table(name)) != expected[label]:
             raise LoadRefusedError(f"{label}: loaded rows differ from the cleaned table")
     for label in LOAD_ORDER:
@@ -210,8 +208,8 @@ def verify_load(spark: SparkSession, cleaned: Mapping[str, DataFrame],
                 expected: Mapping[str, dict]) -> list[tuple[str, int, bool]]:
     """Fifteen checks: nine tables, the order-metrics view and five SQL report twins.
 
-    Tables are compared with the checksums observed while their sources were
-    written; the view and the reports are compared value by value.
+    Tables are compared with the checksums taken of their sources before the
+    load; the view and the reports are compared value by value.
     """
     results = []
     for label in LOAD_ORDER:

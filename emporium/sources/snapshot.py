@@ -7,18 +7,17 @@ to its final path. A failed check leaves the final path untouched. Row order
 is never compared.
 
 By default the multiset comparison is an order-independent checksum: the row
-count and two sums of 64- and 32-bit row hashes (null markers included). The
-source side is observed while it is being written (``DataFrame.observe``), so
-the source plan runs once and the written copy is read once, with no shuffle.
-``exact=True`` compares with ``exceptAll`` both ways instead, which
-recomputes the source and shuffles both sides.
+count and two sums of 64- and 32-bit row hashes (null markers included), one
+aggregate over the source and one over the written copy, with no shuffle.
+``exact=True`` compares with ``exceptAll`` both ways instead, which shuffles
+both sides.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -101,9 +100,8 @@ def write_verified_parquet(frame: DataFrame, path: str, partition_by: list[str]
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
     if partition_by:
         frame = frame.select(*[c for c in frame.columns if c not in partition_by], *partition_by)
-    observation = Observation(f"verify-{uuid.uuid4().hex[:8]}")
-    observed = frame if exact else frame.observe(observation, *checksum_aggregates(frame))
-    writer = observed.write.mode("errorifexists")
+    expected = None if exact else frame.agg(*checksum_aggregates(frame)).first().asDict()
+    writer = frame.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
@@ -113,9 +111,8 @@ def write_verified_parquet(frame: DataFrame, path: str, partition_by: list[str]
         else:
             written = spark.read.parquet(staging)
             _schema_matches(frame, written, staging)
-            expected = observation.get
             actual = written.agg(*checksum_aggregates(written)).first().asDict()
-            if {k: expected.get(k) for k in actual} != actual:
+            if expected != actual:
                 raise SnapshotMismatchError(f"rows of {staging} differ from the rows written")
     except Exception:
         remove_own(spark, staging)
