@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (byte_pairs, decontamination, phrase_fingerprints, secrets, site_lines, token_files,
-                          toxicity)
+from emporium.llm import (byte_pairs, decontamination, language_model, near_duplicates, phrase_fingerprints,
+                          repeated_passages, secrets, site_lines, token_files, toxicity)
+from emporium.llm.shipping import ship_package
 from emporium.session import new_work_dir
 
 #: Labelled rows that a classifier is trained on at most.
@@ -21,6 +22,7 @@ TRAINING_ROWS = 8_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -66,6 +68,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document by a model trained on six sevenths of them."""
+    return language_model.score_texts(_table(spark, data_dir, "documents"), _remainder("doc_id", 7) != 2)
+
+
 def token_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token table and read back each document's place, length and checksum."""
     path = new_work_dir(spark, "tokens")
@@ -73,6 +80,16 @@ def token_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.with_checksums(token_files.read_token_table(spark, path))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 200 bytes that occur twice, and what is left."""
+    return repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents")).drop("component")
+
+
 def phrase_fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compression-like fingerprints of every document and of a half-replaced copy of it."""
     return phrase_fingerprints.fingerprint_edits(_table(spark, data_dir, "documents"))

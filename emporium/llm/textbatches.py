@@ -105,8 +105,12 @@ def pre_tokens(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.append(at[:-1][begins], at[-1])
 
 
-def words(data: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words between ASCII white space, and how many of them precede each row (with the total appended)."""
+def words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words between ASCII white space, in every row at once.
+
+    Returns the bytes without white space, each word's start in them (with the end
+    appended), and how many words precede each row (with the total appended).
+    """
     white = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     begins = ~white
     opens = np.zeros(len(data) + 1, bool)
@@ -115,8 +119,12 @@ def words(data: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     starts = np.flatnonzero(begins)
     letters = np.zeros(len(data) + 1, np.int64)
     np.cumsum(~white, out=letters[1:])
-    found = binary_rows(data[~white], np.append(letters[starts], letters[-1]))
-    return found, np.searchsorted(starts, rows)
+    return data[~white], np.append(letters[starts], letters[-1]), np.searchsorted(starts, rows)
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return data + np.uint8(32) * ((data >= 0x41) & (data <= 0x5A))
 
 
 #: An odd multiplier and, for each byte value, a random 64-bit number.
