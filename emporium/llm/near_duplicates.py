@@ -30,6 +30,10 @@ SIMILAR = 0.8
 #: A pair at the limit shares no band once in twelve thousand; one at 0.3 shares one in twenty.
 BANDS, BAND_ROWS = 24, 5
 SIZE = BANDS * BAND_ROWS
+#: Signatures of texts at the limit agree in fewer components than this share once in three hundred.
+LIKELY = 0.7
+#: Texts of one band that are compared at once.
+BLOCK = 1_000
 STEP = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                                0xFF51AFD7ED558CCD)]
 
@@ -96,10 +100,13 @@ def band_hashes(earliest: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, limit=1 << 20):
-        bands = band_hashes(signatures(*shingles(batch.column("text")), batch.num_rows)).view(np.int64)
+        earliest = signatures(*shingles(batch.column("text")), batch.num_rows)
+        bands = band_hashes(earliest).view(np.int64)
         ends = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(
-            pa.array(ends), pa.array(bands.reshape(-1)))], names=["key", "bands"])
+        short = mixed(earliest.astype(np.float32).view(np.uint32).astype(np.uint64)).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key"), pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1))),
+             pa.array([row.tobytes() for row in short], pa.binary())], names=["key", "bands", "signature"])
 
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -127,6 +134,53 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _verify, "a bigint, b bigint")
 
 
+def _in_blocks(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of each band in lists of about :data:`BLOCK`."""
+    counts = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    return (rows.join(counts, "band").groupBy("band", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
+            .agg(F.collect_list(F.struct("key", "component", "signature")).alias(name)).drop("block"))
+
+
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of two lists, of different components, whose signatures agree often enough."""
+    for batch in batches:
+        for strays, others in zip(*(batch.column(name) for name in ("strays", "others")), strict=True):
+            key, component, signature = zip(*(_columns(x.values) for x in (strays, others)), strict=True)
+            for i in range(len(key[0])):
+                near = np.flatnonzero(((signature[1] == signature[0][i]).sum(axis=1) >= LIKELY * SIZE)
+                                      & (component[1] != component[0][i]))
+                if len(near):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.maximum(key[0][i], key[1][near])), pa.array(np.minimum(key[0][i], key[1][near])),
+                        pa.array(np.maximum(component[0][i], component[1][near])),
+                        pa.array(np.minimum(component[0][i], component[1][near]))], names=["a", "b", "from", "to"])
+
+
+def _columns(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data = b"".join(rows.field("signature").to_pylist())
+    return (rows.field("key").to_numpy(), rows.field("component").to_numpy(),
+            np.frombuffer(data, np.uint8).reshape(len(rows), SIZE))
+
+
+def _all_pairs_of_strays(strays: DataFrame, placed: DataFrame, signed: DataFrame) -> DataFrame:
+    """Every stray with every likely text of its bands, compared in blocks by signature."""
+    strays = strays.select("band", F.col("a").alias("key"), F.col("from").alias("component"))
+    affected = placed.join(strays.select("band").distinct(), "band", "left_semi")
+    known = signed.join(affected.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
+        F.first("signature").alias("signature"))
+    return _in_blocks(strays.join(known, "key"), "strays").join(
+        _in_blocks(affected.join(known, "key"), "others"), "band").select("strays", "others").mapInArrow(
+            _likely_pairs, "a bigint, b bigint, from bigint, to bigint").distinct()
+
+
+def _drawn_pairs(strays: DataFrame, placed: DataFrame, signed: DataFrame) -> DataFrame:
+    """Every stray with one text of each of its bands, drawn anew for each band."""
+    drawn = placed.groupBy("band").agg(F.min_by(F.struct("key", "component"), F.xxhash64("key", "band")).alias("x"))
+    return strays.join(drawn, "band").where("from <> x.component").select(
+        F.greatest("a", "x.key").alias("a"), F.least("a", "x.key").alias("b"),
+        F.greatest("from", "x.component").alias("from"), F.least("from", "x.component").alias("to")).distinct()
+
+
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Give each text the group of texts that it is linked to by a similarity of 0.8 or more.
 
@@ -140,8 +194,9 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
     path = new_work_dir(spark, "text-bands")
-    rows.select("key", "text").mapInArrow(_sign, "key bigint, bands array<bigint>").write.parquet(path)
-    bands = spark.read.parquet(path).groupBy("key").agg(F.first("bands").alias("bands"))
+    rows.select("key", "text").mapInArrow(_sign, "key bigint, bands array<bigint>, signature binary").write.parquet(path)
+    signed = spark.read.parquet(path)
+    bands = signed.groupBy("key").agg(F.first("bands").alias("bands"))
     banded = bands.select("key", F.explode("bands").alias("band"))
     # Every text of a band is compared with the band's first one.
     firsts = banded.groupBy("band").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b < last")
@@ -155,16 +210,28 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     texts = spark.read.parquet(path)
     links = _similar(shared.where("key <> b").select(F.col("key").alias("a"), "b").distinct(), texts).checkpoint()
     groups = connected_components(links)
-
-    # A text unlike the first one of its band may still be like others there.
-    placed = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+    placed = shared.select("band", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
-    center = placed.where("key = b").select("band", F.col("component").alias("first_component"))
-    strays = placed.join(center, "band").where("component <> first_component")
-    others = placed.select("band", F.col("key").alias("b"), F.col("component").alias("other"))
-    more = (strays.select("band", F.col("key").alias("a"), "component").join(others, "band")
-            .where("component <> other").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    groups = connected_components(links.unionByName(_similar(more, texts)))
+
+    # A text unlike the first one of its band may still be like others there. It is compared with
+    # one text drawn at random in each of its bands, which joins most of what belongs together,
+    # and then, by signature, with every text of its bands that is still in another component.
+    for pairs_of in (_drawn_pairs, _all_pairs_of_strays):
+        path = new_work_dir(spark, "placed-texts")
+        placed.write.parquet(path)
+        placed = spark.read.parquet(path)
+        first = placed.groupBy("band").agg(F.min_by("component", "key").alias("first_component"))
+        strays = placed.join(first, "band").where("component <> first_component").select(
+            "band", F.col("key").alias("a"), F.col("component").alias("from"))
+        path = new_work_dir(spark, "stray-pairs")
+        pairs_of(strays, placed, signed).write.parquet(path)
+        pairs = spark.read.parquet(path)
+        joined = _similar(pairs, texts).join(pairs, ["a", "b"]).select(F.col("from").alias("a"), F.col("to").alias("b"))
+        merged = connected_components(joined.distinct().checkpoint()).select(
+            F.col("node").alias("component"), F.col("component").alias("merged"))
+        placed = placed.join(merged, "component", "left").select(
+            "band", "key", F.coalesce("merged", "component").alias("component"))
+    groups = placed.select(F.col("key").alias("node"), "component").distinct()
     named = (rows.select("id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
     names = named.groupBy("component").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
