@@ -284,7 +284,9 @@ def build_customer_features(customers: DataFrame, order_features: DataFrame) ->
         F.sum("item_count").alias("total_items_purchased"),
         F.min("order_purchase_timestamp").alias("first_purchase"),
         F.max("order_purchase_timestamp").alias("last_purchase"),
-        mean_of(F.sum("delivery_duration_days"), F.count("delivery_duration_days"))
+        # Whole microseconds, so that the mean does not depend on the order of the rows.
+        (mean_of(F.sum(F.round(F.col("delivery_duration_days") * 86_400_000_000).cast("long")),
+                 F.count("delivery_duration_days")) / 86_400_000_000)
         .alias("average_delivery_duration_days"),
         mean_of(F.sum("review_score"), F.count("review_score")).alias("average_review_score"),
         F.count("review_score").alias("reviewed_order_count"),

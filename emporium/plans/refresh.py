@@ -33,14 +33,15 @@ from emporium.sources.tables import MissingInputError, read_table, table_path
 WRITE_THREADS = 4
 
 
-def write_all(frames: Mapping[str, DataFrame], path_of: Callable[[str], str]) -> dict[str, DataFrame]:
+def write_all(frames: Mapping[str, DataFrame], path_of: Callable[[str], str],
+              compare: bool = False) -> dict[str, DataFrame]:
     """Verified writes of several independent tables, submitted as concurrent Spark jobs.
 
     Small tables leave most executor slots idle when written one after
     another; the scheduler interleaves their tasks instead.
     """
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        futures = {name: pool.submit(write_verified_parquet, frame, path_of(name))
+        futures = {name: pool.submit(write_verified_parquet, frame, path_of(name), compare=compare)
                    for name, frame in frames.items()}
         return {name: future.result() for name, future in futures.items()}
 
@@ -93,7 +94,7 @@ def raw_ingest(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     if problems:
         raise MissingInputError("; ".join(problems))
     manifest = fingerprint_sources(spark, data_dir, run_dir)
-    written = write_all(tables, lambda label: f"{run_dir}/raw/{label}")
+    written = write_all(tables, lambda label: f"{run_dir}/raw/{label}", compare=True)
     require_unchanged(manifest, source_manifest(spark, data_dir))
     return _union([df.agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(RAW_TABLES[label]).alias("table"), "row_count",
@@ -170,12 +171,12 @@ def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], databas
     """Load the nine cleaned tables into catalog tables, parents first, and verify them.
 
     The load constraints must hold first. Populated targets are refused unless
-    ``replace``. Tables are written as staging tables, compared with their
-    sources, and only then swapped in, so a failure keeps the old contents.
+    ``replace``. Tables are written as staging tables, which must pass all fifteen
+    checks before they are swapped in, so a failure keeps the old contents.
     Replaced tables are renamed aside (``<table>__replaced_<load id>``), never
     dropped.
     """
-    violations = quality_rules.constraint_violations(cleaned).limit(20).collect()
+    violations = quality_rules.constraint_violations(cleaned).collect()
     if violations:
         raise LoadRefusedError("load constraints violated: " + "; ".join(
             f"{r['table']}.{r['column']} {r['kind']} ({r['count']})" for r in violations))
@@ -192,13 +193,14 @@ def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], databas
         cleaned[label].write.mode("errorifexists").saveAsTable(name)
         if checksum_of(spark.table(name)) != expected[label]:
             raise LoadRefusedError(f"{label}: loaded rows differ from the cleaned table")
+    staged = {label: spark.table(f"{database}.{label}__staging_{load_id}") for label in LOAD_ORDER}
+    verify_load(spark, cleaned, staged, expected)
     for label in LOAD_ORDER:
         target = f"{database}.{label}"
         if _table_exists(spark, target):
             spark.sql(f"ALTER TABLE {target} RENAME TO {database}.{label}__replaced_{load_id}")
         spark.sql(f"ALTER TABLE {database}.{label}__staging_{load_id} RENAME TO {target}")
     loaded = {label: spark.table(f"{database}.{label}") for label in LOAD_ORDER}
-    verify_load(spark, cleaned, loaded, expected)
     return _union([loaded[label].agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(label).alias("table"), "rows") for label in LOAD_ORDER])
 

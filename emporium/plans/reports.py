@@ -215,24 +215,25 @@ def customer_activity(orders: DataFrame) -> DataFrame:
 def customer_cohorts(orders: DataFrame) -> DataFrame:
     """Monthly acquisition cohorts with retention per month offset, inactive months as zero.
 
-    Offsets run from 0 to the last purchase month of the whole selection; the
-    grid is generated per cohort with ``sequence``, so no pair of persons or
-    orders is ever formed.
+    Offsets run from 0 to the last purchase month of the whole selection. Everyone
+    in a cohort buys in its first month, so the count at offset 0 is its size. The
+    counts of a cohort, one for each month at most, are kept as a map and the gaps
+    filled from it.
     """
-    active = _person_months(orders)
-    first = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
-    visits = (active.join(first, "customer_unique_id")
-              .withColumn("month_offset",
-                          F.months_between("month", "cohort_month").cast("int"))
-              .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("customers")))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    last_active = active.agg(F.max("month")).scalar()
-    grid = sizes.withColumn("month_offset", F.explode(F.sequence(
-        F.lit(0), F.months_between(last_active, F.col("cohort_month")).cast("int"))))
-    return (grid.join(visits, ["cohort_month", "month_offset"], "left")
-            .select("cohort_month", "month_offset",
-                    F.coalesce("customers", _zero()).alias("customers"), "cohort_size",
-                    mean_of(F.coalesce("customers", _zero()), F.col("cohort_size")).alias("retention_rate"))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    counted = (_person_months(orders).select("month", first.alias("cohort_month"))
+               .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
+               .agg(F.count(F.lit(1)).alias("customers")))
+    last_month = F.max(F.max(F.add_months("cohort_month", F.col("month_offset")))).over(Window.partitionBy())
+    customers = F.coalesce(F.try_element_at("by_offset", F.col("month_offset")), _zero())
+    return (counted.groupBy("cohort_month").agg(
+                F.map_from_entries(F.collect_list(F.struct("month_offset", "customers"))).alias("by_offset"),
+                last_month.alias("last_month"))
+            .select("cohort_month", "by_offset", F.explode(F.sequence(
+                F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))).alias("month_offset"))
+            .select("cohort_month", "month_offset", customers.alias("customers"),
+                    F.col("by_offset")[0].alias("cohort_size"),
+                    mean_of(customers, F.col("by_offset")[0]).alias("retention_rate"))
             .orderBy("cohort_month", "month_offset"))
 
 

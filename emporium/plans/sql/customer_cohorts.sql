@@ -1,28 +1,25 @@
--- Monthly acquisition cohorts with zero-filled retention per month offset (SQL twin).
-WITH active AS (
-    SELECT DISTINCT customer_unique_id, TRUNC(TO_DATE(order_purchase_timestamp), 'MM') AS month
-    FROM {orders}
-    WHERE customer_unique_id IS NOT NULL
+-- Monthly acquisition cohorts with retention per month offset, months without purchases as zero.
+-- Everyone in a cohort buys in its first month, so the count at offset 0 is the cohort's size.
+WITH counted AS (
+    SELECT cohort_month, CAST(MONTHS_BETWEEN(month, cohort_month) AS INT) AS month_offset, COUNT(*) AS customers
+    FROM (
+        SELECT month, MIN(month) OVER (PARTITION BY customer_unique_id) AS cohort_month
+        FROM (
+            SELECT DISTINCT customer_unique_id, TRUNC(TO_DATE(order_purchase_timestamp), 'MM') AS month
+            FROM {orders}
+            WHERE customer_unique_id IS NOT NULL
+        )
+    )
+    GROUP BY ALL
 ),
-firsts AS (
-    SELECT customer_unique_id, MIN(month) AS cohort_month FROM active GROUP BY customer_unique_id
-),
-sizes AS (
-    SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort_month
-),
-visits AS (
-    SELECT f.cohort_month, CAST(MONTHS_BETWEEN(a.month, f.cohort_month) AS INT) AS month_offset,
-           COUNT(*) AS customers
-    FROM active a JOIN firsts f ON f.customer_unique_id = a.customer_unique_id
-    GROUP BY 1, 2
-),
-grid AS (
-    SELECT s.cohort_month, s.cohort_size, o.month_offset
-    FROM sizes s
-    LATERAL VIEW EXPLODE(SEQUENCE(0, CAST(MONTHS_BETWEEN((SELECT MAX(month) FROM active), s.cohort_month) AS INT)))
-        o AS month_offset
+cohorts AS (
+    SELECT cohort_month, MAP_FROM_ENTRIES(COLLECT_LIST(STRUCT(month_offset, customers))) AS by_offset,
+           MAX(MAX(ADD_MONTHS(cohort_month, month_offset))) OVER () AS last_month
+    FROM counted
+    GROUP BY cohort_month
 )
-SELECT g.cohort_month, g.month_offset, COALESCE(v.customers, 0) AS customers, g.cohort_size,
-       TRY_DIVIDE(CAST(COALESCE(v.customers, 0) AS DOUBLE), CAST(g.cohort_size AS DOUBLE)) AS retention_rate
-FROM grid g
-LEFT JOIN visits v ON v.cohort_month = g.cohort_month AND v.month_offset = g.month_offset
+SELECT cohort_month, month_offset, COALESCE(TRY_ELEMENT_AT(by_offset, month_offset), 0) AS customers,
+       by_offset[0] AS cohort_size,
+       COALESCE(TRY_ELEMENT_AT(by_offset, month_offset), 0) / CAST(by_offset[0] AS DOUBLE) AS retention_rate
+FROM cohorts
+LATERAL VIEW EXPLODE(SEQUENCE(0, CAST(MONTHS_BETWEEN(last_month, cohort_month) AS INT))) AS month_offset

@@ -37,9 +37,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename ``source`` to ``target`` (an atomic rename on HDFS and local disks)."""
+    """Rename ``source`` to ``target`` (an atomic rename on HDFS and local disks); the target must not exist."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
+    if fs.exists(dst):  # a rename onto a folder would move into it
+        raise FileExistsError(f"{target} already exists")
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -89,10 +91,13 @@ def verify_parquet(frame: DataFrame, path: str) -> DataFrame:
 
 
 def write_verified_parquet(frame: DataFrame, path: str, partition_by: list[str] | None = None,
-                           exact: bool = False) -> DataFrame:
-    """Write aside, read back, compare, then move into place; return the written table.
+                           exact: bool = False, compare: bool = False) -> DataFrame:
+    """Write aside, read back in full, then move into place; return the written table.
 
-    The target must not exist yet: snapshots are immutable versions.
+    The target must not exist yet: snapshots are immutable versions. The frame is
+    computed once. With ``compare`` its rows are compared with the written ones by
+    checksum, and with ``exact`` one by one; both compute it again, so they are for
+    plain scans.
     """
     spark = frame.sparkSession
     if path_exists(spark, path):
@@ -100,7 +105,7 @@ def write_verified_parquet(frame: DataFrame, path: str, partition_by: list[str]
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
     if partition_by:
         frame = frame.select(*[c for c in frame.columns if c not in partition_by], *partition_by)
-    expected = None if exact else frame.agg(*checksum_aggregates(frame)).first().asDict()
+    expected = frame.agg(*checksum_aggregates(frame)).first().asDict() if compare and not exact else None
     writer = frame.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -112,7 +117,7 @@ def write_verified_parquet(frame: DataFrame, path: str, partition_by: list[str]
             written = spark.read.parquet(staging)
             _schema_matches(frame, written, staging)
             actual = written.agg(*checksum_aggregates(written)).first().asDict()
-            if expected != actual:
+            if expected is not None and expected != actual:
                 raise SnapshotMismatchError(f"rows of {staging} differ from the rows written")
     except Exception:
         remove_own(spark, staging)

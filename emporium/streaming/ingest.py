@@ -4,8 +4,8 @@ Each micro-batch is validated; accepted events are deduplicated against the
 whole store (not only the batch) with an anti join, and rejected messages
 against the quarantine by (topic, partition, offset). The store is
 partitioned by the event date: an event id hashes the event's timestamp, so
-a re-sent event always lands in the same date partition, and the anti join
-on (date, id) lets dynamic partition pruning read only the batch's dates.
+a re-sent event always lands in the same date partition, and only the
+partitions of the batch's dates are read.
 
 There is no watermark: late, re-sent and out-of-order events are all
 accepted and stored once. New rows are checkpointed before they are
@@ -17,6 +17,7 @@ join absorbs what was already written. One writer per store is assumed.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
                                StructType, TimestampType)
 
 from emporium.session import ensure_checkpoint_dir
+from emporium.sources.snapshot import path_exists
 from emporium.streaming.events import validate_messages
 
 MESSAGE_SCHEMA = StructType([
@@ -75,13 +77,13 @@ def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    """The table at ``path``, or an empty one before the first write. An unreadable table is an error."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
+def _process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, run_id: str) -> None:
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     received = F.current_timestamp()
@@ -92,6 +94,9 @@ def _process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
                        .dropDuplicates(["event_id"])
                        .withColumn("occurred_date", F.to_date("occurred_at")))
     store = _existing(spark, paths.store, "event_id string, occurred_date date")
+    # A short list: only these partitions of the store can hold the batch's events.
+    dates = [row[0] for row in distinct_events.select("occurred_date").distinct().collect()]
+    store = store.where(F.col("occurred_date").isin(dates))
     fresh = (distinct_events.join(store.select("occurred_date", "event_id"),
                                   ["occurred_date", "event_id"], "left_anti")
              .withColumn("received_at", received)
@@ -114,28 +119,31 @@ def _process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
         .partitionBy("occurred_date").parquet(paths.store)
     new_rejects.select(*QUARANTINE_COLUMNS).write.mode("append").parquet(paths.quarantine)
     spark.createDataFrame(
-        [(batch_id, inserted, totals["accepted"] - inserted, totals["rejected"])],
-        "batch_id bigint, inserted bigint, duplicate bigint, rejected bigint",
+        [(run_id, batch_id, inserted, totals["accepted"] - inserted, totals["rejected"])],
+        "run_id string, batch_id bigint, inserted bigint, duplicate bigint, rejected bigint",
     ).withColumn("written_at", received).write.mode("append").parquet(paths.counts)
 
 
 def start_ingest(spark: SparkSession, source: str, paths: IngestPaths,
-                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int | None = None,
+                 run_id: str = "") -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops after the current backlog."""
     writer = (message_stream(spark, source, max_files_per_trigger).writeStream
-              .foreachBatch(lambda df, batch_id: _process_batch(df, batch_id, paths))
+              .foreachBatch(lambda df, batch_id: _process_batch(df, batch_id, paths, run_id))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
     return writer.start()
 
 
-def run_ingest(spark: SparkSession, source: str, paths: IngestPaths) -> None:
-    """Ingest everything currently in ``source`` and wait until it is stored."""
-    query = start_ingest(spark, source, paths, available_now=True)
+def run_ingest(spark: SparkSession, source: str, paths: IngestPaths) -> str:
+    """Ingest what is new in ``source``, wait until it is stored, and return the id of this run."""
+    run_id = uuid.uuid4().hex
+    query = start_ingest(spark, source, paths, available_now=True, run_id=run_id)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return run_id
 
 
 def read_store(spark: SparkSession, paths: IngestPaths) -> DataFrame:
@@ -150,13 +158,16 @@ def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
                      "payload binary, reason string, received_at timestamp").select(*QUARANTINE_COLUMNS)
 
 
-def ingest_counts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Inserted, duplicate and rejected messages over all batches of one run.
+def ingest_counts(spark: SparkSession, paths: IngestPaths, run_id: str | None = None) -> DataFrame:
+    """Inserted, duplicate and rejected messages of one run, or of all runs without ``run_id``.
 
+    A run that finds nothing new counts 0, 0 and 0.
     A retried batch writes its counts again; the latest row per batch wins.
     """
-    counts = _existing(spark, paths.counts, "batch_id bigint, inserted bigint, duplicate bigint, "
+    counts = _existing(spark, paths.counts, "run_id string, batch_id bigint, inserted bigint, duplicate bigint, "
                        "rejected bigint, written_at timestamp")
+    if run_id is not None:
+        counts = counts.where(F.col("run_id") == run_id)
     latest = counts.groupBy("batch_id").agg(
         F.max_by(F.struct("inserted", "duplicate", "rejected"), "written_at").alias("c"))
     return latest.agg(F.coalesce(F.sum("c.inserted"), F.lit(0)).cast("long").alias("inserted"),

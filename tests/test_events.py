@@ -103,8 +103,8 @@ def test_publish_writes_exactly_what_python_would_send(spark, workdir):
         assert r.key == event["order_id"].encode() and event["event_id"] == python_id(event)
 
 
-def _counts(spark, paths):
-    return tuple(ingest.ingest_counts(spark, paths).first())
+def _counts(spark, paths, run_id=None):
+    return tuple(ingest.ingest_counts(spark, paths, run_id).first())
 
 
 def test_stream_ingest_first_run_resume_and_replay(spark, workdir):
@@ -115,9 +115,8 @@ def test_stream_ingest_first_run_resume_and_replay(spark, workdir):
     _messages(spark, rows).withColumn("timestamp", F.current_timestamp()) \
         .withColumn("timestampType", F.lit(0)).write.parquet(source)
     paths = ingest.IngestPaths.under(f"{workdir}/store")
-    ingest.run_ingest(spark, source, paths)
-    assert _counts(spark, paths) == (3, 3, 1)
-    ingest.run_ingest(spark, source, paths)
+    assert _counts(spark, paths, ingest.run_ingest(spark, source, paths)) == (3, 3, 1)
+    assert _counts(spark, paths, ingest.run_ingest(spark, source, paths)) == (0, 0, 0)
     assert _counts(spark, paths) == (3, 3, 1)
     replay = ingest.IngestPaths(paths.store, paths.quarantine, f"{workdir}/replay_counts",
                                 f"{workdir}/replay_checkpoint")
