@@ -29,7 +29,7 @@ WINDOW, STEP = 96, 72
 #: Bytes of a dictionary that are typical of its class, and bytes that both share.
 OWN_BYTES, COMMON_BYTES = 1024, 8192
 #: A word is typical of a class if its share of documents is this many standard errors higher there.
-TYPICAL = 8.0
+TYPICAL = 6.0
 #: Window differences, in bytes, that count as a hit.
 HITS = (3, 4)
 TOP = 3
