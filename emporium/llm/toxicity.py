@@ -11,8 +11,6 @@ decision threshold is 0.5.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from emporium.llm.textbatches import joined_bytes, text_slices
+from emporium.llm.textbatches import binary_rows, joined_bytes, lower_case, text_slices, words
 
 WINDOW, STEP = 96, 72
 #: Bytes of a dictionary that are typical of its class, and bytes that both share.
@@ -33,7 +31,6 @@ TYPICAL = 6.0
 #: Window differences, in bytes, that count as a hit.
 HITS = (3, 4)
 TOP = 3
-WORD = re.compile(rb"[A-Za-z\x80-\xff]+")
 
 
 def _windows(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,29 +101,36 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(scaled @ self.weights[:-1] + self.weights[-1], -60, 60)))
 
 
-def _typical_words(texts: list[bytes], toxic: np.ndarray) -> tuple[bytes, bytes]:
+def _typical_words(column: pa.Array, toxic: np.ndarray) -> tuple[bytes, bytes]:
     """Words that ordinary and toxic texts have more often than the other class, most typical last."""
-    counts = (Counter(), Counter())
-    for text, label in zip(texts, toxic, strict=True):
-        counts[label].update(set(WORD.findall(text)))
+    data, rows = joined_bytes(column)
+    data = lower_case(data)
+    letter = ((data >= 0x61) & (data <= 0x7A)) | (data >= 0x80)
+    letters, starts, first = words(np.where(letter, data, np.uint8(0x20)), rows)
+    found = binary_rows(letters, starts).dictionary_encode()
+    size = len(found.dictionary)
+    row = np.repeat(np.arange(len(toxic)), np.diff(first))
+    pairs = np.unique(row * size + found.indices.to_numpy())  # each word once for each text
+    label = toxic[pairs // size] if size else np.zeros(0, np.int64)
+    counts = np.stack([np.bincount(pairs[label == k] % size, minlength=size) for k in (0, 1)]) if size else np.zeros((2, 0))
     totals = np.bincount(toxic, minlength=2)
-    found = []
-    for label in (0, 1):
-        ranked = []
-        for word, own in counts[label].items():
-            other = counts[1 - label][word]
-            share = (own + other) / totals.sum()
-            error = np.sqrt(max(share * (1 - share), 1e-12) * (1 / totals[0] + 1 / totals[1]))
-            distance = (own / totals[label] - other / totals[1 - label]) / error
-            if distance >= TYPICAL:
-                ranked.append((distance, word))
-        found.append(b"".join(b" " + word for _, word in sorted(ranked))[-OWN_BYTES:] + b" ")
-    return found[0], found[1]
-
-
-def _common_passages(texts: list[bytes]) -> bytes:
+    share = counts.sum(axis=0) / totals.sum()
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / totals).sum())
+    typical = []
+    for k in (0, 1):
+        distance = (counts[k] / totals[k] - counts[1 - k] / totals[1 - k]) / error
+        chosen = np.flatnonzero(distance >= TYPICAL)
+        ranked = sorted(zip(distance[chosen], found.dictionary.take(pa.array(chosen)).to_pylist(), strict=True))
+        typical.append(b"".join(b" " + word for _, word in ranked)[-OWN_BYTES:] + b" ")
+    return typical[0], typical[1]
+
+
+def _common_passages(column: pa.Array) -> bytes:
     """The passages that zstandard's trainer picks from ordinary text."""
-    samples = [text[i:i + 64] for text in texts for i in range(0, len(text) - 63, 640)]
+    samples = []
+    for value in column:
+        text = value.as_py().encode().lower()
+        samples += [text[i:i + 64] for i in range(0, len(text) - 63, 640)]
     try:
         trained = zstandard.train_dictionary(COMMON_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # the trainer refuses very small samples
@@ -152,9 +156,8 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     if len(np.unique(toxic)) < 2:
         return model
     column = kept.column("text").combine_chunks()
-    texts = [text.encode().lower() for text in column.to_pylist()]
-    common = _common_passages([text for text, label in zip(texts, toxic, strict=True) if not label])
-    ordinary, hostile = _typical_words(texts, toxic)
+    common = _common_passages(column.filter(pa.array(toxic == 0)))
+    ordinary, hostile = _typical_words(column, toxic)
     model.ordinary = ordinary.rjust(OWN_BYTES + 1) + common
     model.toxic = hostile.rjust(OWN_BYTES + 1) + common
     features = np.concatenate([model.features(batch.column("text"))
