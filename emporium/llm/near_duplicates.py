@@ -30,10 +30,8 @@ SIMILAR = 0.8
 #: A pair at the limit shares no band once in twelve thousand; one at 0.3 shares one in twenty.
 BANDS, BAND_ROWS = 24, 5
 SIZE = BANDS * BAND_ROWS
-#: Signatures of texts at the limit agree in fewer components than this share once in three hundred.
-LIKELY = 0.7
-#: Texts of one band that are compared at once.
-BLOCK = 1_000
+#: Bytes of text of one band that are compared at once.
+BLOCK_BYTES = 2 << 20
 STEP = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                                0xFF51AFD7ED558CCD)]
 
@@ -103,10 +101,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest = signatures(*shingles(batch.column("text")), batch.num_rows)
         bands = band_hashes(earliest).view(np.int64)
         ends = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
-        short = mixed(earliest.astype(np.float32).view(np.uint32).astype(np.uint64)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1))),
-             pa.array([row.tobytes() for row in short], pa.binary())], names=["key", "bands", "signature"])
+            [batch.column("key"), pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1)))],
+            names=["key", "bands"])
 
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -135,50 +132,56 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, name: str) -> DataFrame:
-    """The rows of each band in lists of about :data:`BLOCK`."""
-    counts = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    """The texts of each band in lists of about :data:`BLOCK_BYTES`."""
+    counts = rows.groupBy("band").agg(F.ceil((F.sum(F.octet_length("text")) + 1) / BLOCK_BYTES).alias("blocks"))
     return (rows.join(counts, "band").groupBy("band", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
-            .agg(F.collect_list(F.struct("key", "component", "signature")).alias(name)).drop("block"))
+            .agg(F.collect_list(F.struct("component", "text")).alias(name)).drop("block"))
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of two lists, of different components, whose signatures agree often enough."""
+def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components that similar texts of two lists link."""
     for batch in batches:
         for strays, others in zip(*(batch.column(name) for name in ("strays", "others")), strict=True):
-            key, component, signature = zip(*(_columns(x.values) for x in (strays, others)), strict=True)
-            for i in range(len(key[0])):
-                near = np.flatnonzero(((signature[1] == signature[0][i]).sum(axis=1) >= LIKELY * SIZE)
-                                      & (component[1] != component[0][i]))
-                if len(near):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.maximum(key[0][i], key[1][near])), pa.array(np.minimum(key[0][i], key[1][near])),
-                        pa.array(np.maximum(component[0][i], component[1][near])),
-                        pa.array(np.minimum(component[0][i], component[1][near]))], names=["a", "b", "from", "to"])
-
-
-def _columns(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data = b"".join(rows.field("signature").to_pylist())
-    return (rows.field("key").to_numpy(), rows.field("component").to_numpy(),
-            np.frombuffer(data, np.uint8).reshape(len(rows), SIZE))
-
-
-def _all_pairs_of_strays(strays: DataFrame, placed: DataFrame, signed: DataFrame) -> DataFrame:
-    """Every stray with every likely text of its bands, compared in blocks by signature."""
-    strays = strays.select("band", F.col("a").alias("key"), F.col("from").alias("component"))
+            own, component = (x.values.field("component").to_numpy() for x in (strays, others))
+            row, hashes, weight = shingles(others.values.field("text"))
+            known, place = np.unique(hashes, return_inverse=True)
+            total = np.bincount(row, weight, len(component))
+            stray_row, stray_hashes, stray_weight = shingles(strays.values.field("text"))
+            ends = np.searchsorted(stray_row, np.arange(len(own) + 1))
+            for i, (start, end) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+                held = np.zeros(len(known))
+                _, here, there = np.intersect1d(known, stray_hashes[start:end], assume_unique=True, return_indices=True)
+                held[here] = stray_weight[start:end][there]
+                shared = np.bincount(row, np.minimum(held[place], weight), len(component))
+                near = shared >= SIMILAR * (total + stray_weight[start:end].sum() - shared)
+                linked = np.unique(component[near & (shared > 0) & (component != own[i])])
+                if len(linked):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(linked), own[i])), pa.array(linked)],
+                                                     names=["a", "b"])
+
+
+def _links_to_all(strays: DataFrame, placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components from comparing every stray with every text of its bands."""
     affected = placed.join(strays.select("band").distinct(), "band", "left_semi")
-    known = signed.join(affected.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
-        F.first("signature").alias("signature"))
-    return _in_blocks(strays.join(known, "key"), "strays").join(
-        _in_blocks(affected.join(known, "key"), "others"), "band").select("strays", "others").mapInArrow(
-            _likely_pairs, "a bigint, b bigint, from bigint, to bigint").distinct()
+    lists = [_in_blocks(x.join(texts, "key"), name) for x, name in ((strays, "strays"), (affected, "others"))]
+    return lists[0].join(lists[1], "band").select("strays", "others").mapInArrow(_compare_lists, "a bigint, b bigint")
 
 
-def _drawn_pairs(strays: DataFrame, placed: DataFrame, signed: DataFrame) -> DataFrame:
-    """Every stray with one text of each of its bands, drawn anew for each band."""
+def _links_to_drawn(strays: DataFrame, placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components from comparing every stray with one text of each of its bands, drawn anew for each."""
     drawn = placed.groupBy("band").agg(F.min_by(F.struct("key", "component"), F.xxhash64("key", "band")).alias("x"))
-    return strays.join(drawn, "band").where("from <> x.component").select(
-        F.greatest("a", "x.key").alias("a"), F.least("a", "x.key").alias("b"),
-        F.greatest("from", "x.component").alias("from"), F.least("from", "x.component").alias("to")).distinct()
+    pairs = strays.join(drawn, "band").where("component <> x.component").select(
+        F.greatest("key", "x.key").alias("a"), F.least("key", "x.key").alias("b")).distinct()
+    components = placed.select("key", "component").distinct()
+    return _similar(pairs, texts).join(components.toDF("a", "from"), "a").join(components.toDF("b", "to"), "b").select(
+        F.col("from").alias("a"), F.col("to").alias("b"))
+
+
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, read back from a new folder."""
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -190,49 +193,33 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     ``group_size`` (its rows). Equal texts are always of one group, null texts count as
     empty, and null ids take part but do not name a group unless it has no other.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
-    path = new_work_dir(spark, "text-bands")
-    rows.select("key", "text").mapInArrow(_sign, "key bigint, bands array<bigint>, signature binary").write.parquet(path)
-    signed = spark.read.parquet(path)
+    signed = _written(rows.select("key", "text").mapInArrow(_sign, "key bigint, bands array<bigint>"), "text-bands")
     bands = signed.groupBy("key").agg(F.first("bands").alias("bands"))
     banded = bands.select("key", F.explode("bands").alias("band"))
     # Every text of a band is compared with the band's first one.
-    firsts = banded.groupBy("band").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b < last")
-    shared = banded.join(firsts.select("band", "b"), "band")
-    path = new_work_dir(spark, "shared-bands")
-    shared.write.parquet(path)
-    shared = spark.read.parquet(path)
+    firsts = banded.groupBy("band").agg(F.min("key").alias("b"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = _written(banded.join(firsts, "band"), "shared-bands")
     texts = rows.select("key", "text").join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
-    path = new_work_dir(spark, "band-texts")
-    texts.write.parquet(path)
-    texts = spark.read.parquet(path)
-    links = _similar(shared.where("key <> b").select(F.col("key").alias("a"), "b").distinct(), texts).checkpoint()
-    groups = connected_components(links)
-    placed = shared.select("band", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
+    texts = _written(texts, "band-texts")
+    groups = connected_components(_similar(shared.where("key <> b").select(F.col("key").alias("a"), "b").distinct(), texts))
+    groups = texts.select("key").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
+        "key", F.coalesce("component", "key").alias("component"))
 
     # A text unlike the first one of its band may still be like others there. It is compared with
     # one text drawn at random in each of its bands, which joins most of what belongs together,
-    # and then, by signature, with every text of its bands that is still in another component.
-    for pairs_of in (_drawn_pairs, _all_pairs_of_strays):
-        path = new_work_dir(spark, "placed-texts")
-        placed.write.parquet(path)
-        placed = spark.read.parquet(path)
-        first = placed.groupBy("band").agg(F.min_by("component", "key").alias("first_component"))
-        strays = placed.join(first, "band").where("component <> first_component").select(
-            "band", F.col("key").alias("a"), F.col("component").alias("from"))
-        path = new_work_dir(spark, "stray-pairs")
-        pairs_of(strays, placed, signed).write.parquet(path)
-        pairs = spark.read.parquet(path)
-        joined = _similar(pairs, texts).join(pairs, ["a", "b"]).select(F.col("from").alias("a"), F.col("to").alias("b"))
-        merged = connected_components(joined.distinct().checkpoint()).select(
-            F.col("node").alias("component"), F.col("component").alias("merged"))
-        placed = placed.join(merged, "component", "left").select(
-            "band", "key", F.coalesce("merged", "component").alias("component"))
-    groups = placed.select(F.col("key").alias("node"), "component").distinct()
-    named = (rows.select("id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
+    # and then with every text of its bands. Bands of two texts have nothing left to compare.
+    shared = shared.where("texts > 2").select("band", "key", "b")
+    for links_of in (_links_to_drawn, _links_to_all):
+        groups = _written(groups, "text-groups")
+        placed = shared.join(groups, "key")
+        first = placed.where("key = b").select("band", F.col("component").alias("first_component"))
+        strays = placed.join(first, "band").where("component <> first_component").select("band", "key", "component")
+        links = links_of(strays, placed.select("band", "key", "component"), texts)
+        merged = connected_components(links).toDF("component", "merged")
+        groups = groups.join(merged, "component", "left").select("key", F.coalesce("merged", "component").alias("component"))
+    named = (rows.select("id", "key").join(groups, "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
     names = named.groupBy("component").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return named.join(names, "component").select(
