@@ -101,18 +101,30 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(scaled @ self.weights[:-1] + self.weights[-1], -60, 60)))
 
 
+def _word_counts(column: pa.Array, toxic: np.ndarray) -> pa.Table:
+    """How many ordinary and toxic texts hold each word, counted slice by slice."""
+    counted = []
+    labelled = pa.RecordBatch.from_arrays([column, pa.array(toxic)], names=["text", "toxic"])
+    for batch in text_slices(iter([labelled])):
+        data, rows = joined_bytes(batch.column("text"))
+        data = lower_case(data)
+        letter = ((data >= 0x61) & (data <= 0x7A)) | (data >= 0x80)
+        letters, starts, first = words(np.where(letter, data, np.uint8(0x20)), rows)
+        found = binary_rows(letters, starts).dictionary_encode()
+        size = max(len(found.dictionary), 1)
+        row = np.repeat(np.arange(batch.num_rows), np.diff(first))
+        pairs = np.unique(row * size + found.indices.to_numpy())  # each word once for each text
+        label = batch.column("toxic").to_numpy()[pairs // size]
+        counted.append(pa.table([found.dictionary, *(np.bincount(pairs[label == k] % size, minlength=size)
+                                                     [:len(found.dictionary)] for k in (0, 1))],
+                                names=["word", "ordinary", "toxic"]))
+    return pa.concat_tables(counted).group_by("word").aggregate([("ordinary", "sum"), ("toxic", "sum")])
+
+
 def _typical_words(column: pa.Array, toxic: np.ndarray) -> tuple[bytes, bytes]:
     """Words that ordinary and toxic texts have more often than the other class, most typical last."""
-    data, rows = joined_bytes(column)
-    data = lower_case(data)
-    letter = ((data >= 0x61) & (data <= 0x7A)) | (data >= 0x80)
-    letters, starts, first = words(np.where(letter, data, np.uint8(0x20)), rows)
-    found = binary_rows(letters, starts).dictionary_encode()
-    size = len(found.dictionary)
-    row = np.repeat(np.arange(len(toxic)), np.diff(first))
-    pairs = np.unique(row * size + found.indices.to_numpy())  # each word once for each text
-    label = toxic[pairs // size] if size else np.zeros(0, np.int64)
-    counts = np.stack([np.bincount(pairs[label == k] % size, minlength=size) for k in (0, 1)]) if size else np.zeros((2, 0))
+    found = _word_counts(column, toxic)
+    counts = np.stack([found.column(name).to_numpy() for name in ("ordinary_sum", "toxic_sum")])
     totals = np.bincount(toxic, minlength=2)
     share = counts.sum(axis=0) / totals.sum()
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / totals).sum())
@@ -120,7 +132,7 @@ def _typical_words(column: pa.Array, toxic: np.ndarray) -> tuple[bytes, bytes]:
     for k in (0, 1):
         distance = (counts[k] / totals[k] - counts[1 - k] / totals[1 - k]) / error
         chosen = np.flatnonzero(distance >= TYPICAL)
-        ranked = sorted(zip(distance[chosen], found.dictionary.take(pa.array(chosen)).to_pylist(), strict=True))
+        ranked = sorted(zip(distance[chosen], found.column("word").take(pa.array(chosen)).to_pylist(), strict=True))
         typical.append(b"".join(b" " + word for _, word in ranked)[-OWN_BYTES:] + b" ")
     return typical[0], typical[1]
 
