@@ -12,6 +12,7 @@ readers should resolve one run and read every table of that run.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Callable, Mapping
@@ -70,9 +71,11 @@ def fingerprint_sources(spark: SparkSession, data_dir: str, run_dir: str) -> Dat
     return write_verified_parquet(before, manifest_path)
 
 
-def raw_ingest(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+def raw_ingest(spark: SparkSession, data_dir: str, run_dir: str, manifest: DataFrame | None = None) -> DataFrame:
     """Read the nine raw tables by name, fingerprint them and write a verified raw snapshot.
 
+    A caller that has already fingerprinted the sources passes that ``manifest``.
+
     A missing table, a missing required column or an empty table fails the
     whole job with one error naming all of them, before anything is written.
     """
@@ -93,7 +96,7 @@ def raw_ingest(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
                      for r in empties.where(F.col("n") == 0).collect()]
     if problems:
         raise MissingInputError("; ".join(problems))
-    manifest = fingerprint_sources(spark, data_dir, run_dir)
+    manifest = manifest or fingerprint_sources(spark, data_dir, run_dir)
     written = write_all(tables, lambda label: f"{run_dir}/raw/{label}", compare=True)
     require_unchanged(manifest, source_manifest(spark, data_dir))
     return _union([df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -127,6 +130,9 @@ def cleaning_run(spark: SparkSession, raw: Mapping[str, DataFrame], run_dir: str
 
 # -- features -----------------------------------------------------------------------
 
+FEATURE_TABLES = ["order_features", "customer_features", "product_features"]
+
+
 def feature_build(spark: SparkSession, cleaned: Mapping[str, DataFrame], run_dir: str) -> DataFrame:
     """Build and reconcile the feature tables; publish them only when all 20 checks pass.
 
@@ -273,10 +279,7 @@ def warehouse_refresh(spark: SparkSession, cleaned: Mapping[str, DataFrame], sta
         raise
     move(spark, staging, version_dir)
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name in STAR_TABLES:
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS "
-                      f"SELECT * FROM parquet.`{version_dir}/{name}`")
+        publish_views(spark, database, {name: f"parquet.`{version_dir}/{name}`" for name in STAR_TABLES})
     return spark.read.parquet(f"{version_dir}/_checks")
 
 
@@ -299,40 +302,58 @@ def report_bundle(spark: SparkSession, order_features: DataFrame, tables: Mappin
 
 # -- the whole refresh -----------------------------------------------------------------
 
-def gated_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str,
-                  with_database: bool = False, database: str | None = None) -> DataFrame:
+def publish_views(spark: SparkSession, database: str, sources: Mapping[str, str]) -> None:
+    """Point the views of ``database`` to one run's tables, given as SQL relations."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, relation in sources.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {relation}")
+
+
+def gated_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str, database: str) -> DataFrame:
     """Ingest, gate, clean, gate, build features, reconcile, load, warehouse, reports, publish.
 
-    A run that is already published is not redone. Each stage's output is a
-    folder under ``<root>/runs/<run_id>``; the run is published last by
-    writing its summary, so a failed run never becomes current.
+    A run is continued under its ``run_id``: finished stages are reused, an unfinished one
+    starts again in a new folder, and sources that changed since the first attempt stop it.
+    A published run is not redone. The cleaned tables are loaded into a database of the
+    run's own, ``<database>_run_<run_id>``. When every stage has passed, the views of
+    ``database`` are pointed to this run's cleaned, feature and star tables; until then
+    they show the last good run.
     """
     run_dir = f"{root}/runs/{run_id}"
     summary_path = f"{run_dir}/_published"
     if path_exists(spark, summary_path):
         return spark.read.parquet(summary_path)
+    manifest = fingerprint_sources(spark, data_dir, run_dir)
+    attempt = uuid.uuid4().hex[:8]
     stages = []
 
-    def stage(name: str, run) -> None:
-        started = time.perf_counter()
-        rows = run().count()
-        stages.append((name, rows, round(time.perf_counter() - started, 3)))
-
-    stage("ingest", lambda: raw_ingest(spark, data_dir, run_dir))
-    raw = read_layer(spark, f"{run_dir}/raw")
-    stage("validate_raw", lambda: gate(spark, quality_rules.raw_gate_findings(raw),
-                                       f"{run_dir}/raw_findings"))
-    stage("clean", lambda: cleaning_run(spark, raw, run_dir))
-    cleaned = read_layer(spark, f"{run_dir}/cleaned")
-    stage("validate_clean", lambda: gate(spark, quality_rules.clean_gate_findings(cleaned),
-                                         f"{run_dir}/clean_findings"))
-    stage("transform", lambda: feature_build(spark, cleaned, run_dir))
-    if with_database and database:
-        stage("load_database", lambda: database_load(spark, cleaned, database, replace=True))
-    stage("warehouse", lambda: warehouse_refresh(spark, cleaned, f"{run_dir}/star", "v1"))
-    order_features = spark.read.parquet(f"{run_dir}/features/order_features")
-    stage("analytics", lambda: report_bundle(spark, order_features, cleaned, f"{run_dir}/reports"))
-    summary = spark.createDataFrame(stages, "stage string, rows bigint, seconds double").withColumn(
-        "run_id", F.lit(run_id)).withColumn("run_dir", F.lit(run_dir))
-    summary.write.mode("errorifexists").parquet(summary_path)
+    def stage(name: str, run: Callable[[str], DataFrame]) -> str:
+        """Run a stage unless an earlier attempt finished it; return the folder of its output."""
+        record = f"{run_dir}/_stages/{name}"
+        if not path_exists(spark, f"{record}/_SUCCESS"):
+            folder = f"{run_dir}/{name}-{attempt}"
+            started = time.perf_counter()
+            rows = run(folder).count()
+            spark.createDataFrame([(name, rows, round(time.perf_counter() - started, 3), folder)],
+                                  "stage string, rows bigint, seconds double, folder string"
+                                  ).write.mode("overwrite").parquet(record)
+        stages.append(spark.read.parquet(record))
+        return stages[-1].first().folder
+
+    raw = read_layer(spark, stage("ingest", lambda folder: raw_ingest(spark, data_dir, folder, manifest)) + "/raw")
+    stage("validate_raw", lambda folder: gate(spark, quality_rules.raw_gate_findings(raw), folder))
+    cleaned = read_layer(spark, stage("clean", lambda folder: cleaning_run(spark, raw, folder)) + "/cleaned")
+    stage("validate_clean", lambda folder: gate(spark, quality_rules.clean_gate_findings(cleaned), folder))
+    built = stage("transform", lambda folder: feature_build(spark, cleaned, folder)) + "/features"
+    loaded = f"{database}_run_{re.sub('[^0-9A-Za-z]', '_', run_id)}"
+    stage("load_database", lambda folder: database_load(spark, cleaned, loaded, replace=True))
+    star = stage("warehouse", lambda folder: warehouse_refresh(spark, cleaned, folder, "star")) + "/star"
+    order_features = spark.read.parquet(f"{built}/order_features")
+    stage("analytics", lambda folder: report_bundle(spark, order_features, cleaned, folder))
+    publish_views(spark, database, {
+        **{label: f"{loaded}.{label}" for label in LOAD_ORDER},
+        **{name: f"parquet.`{built}/{name}`" for name in FEATURE_TABLES},
+        **{name: f"parquet.`{star}/{name}`" for name in STAR_TABLES}})
+    summary = _union(stages).withColumn("run_id", F.lit(run_id)).withColumn("run_dir", F.lit(run_dir))
+    summary.drop("folder").coalesce(1).write.mode("errorifexists").parquet(summary_path)
     return spark.read.parquet(summary_path)

@@ -594,8 +594,8 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole gated batch refresh for one new run; rows per stage."""
-    return refresh.gated_refresh(spark, data_dir, new_work_dir(spark, "refresh"),
-                                 run_id=uuid.uuid4().hex[:12])
+    return refresh.gated_refresh(spark, data_dir, new_work_dir(spark, "refresh"), run_id=uuid.uuid4().hex[:12],
+                                 database=f"emporium_refresh_{uuid.uuid4().hex[:8]}")
 
 
 def event_replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:

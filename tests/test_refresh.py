@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emporium.operators.quality import QualityGateError
 from emporium.plans import cleaning, refresh
 from emporium.schemas import RAW_TABLES
+from emporium.sources.fingerprint import SourceChangedError
 from tests.fixtures import raw_tables
 
 
@@ -22,11 +23,12 @@ def test_refresh_publishes_once_and_a_failed_gate_publishes_nothing(spark, workd
     good = os.path.join(workdir, "good")
     _write_raw(spark, good, raw_tables(spark))
     root = os.path.join(workdir, "out")
-    summary = {r.stage: r.rows for r in refresh.gated_refresh(spark, good, root, "run1").collect()}
+    summary = {r.stage: r.rows for r in refresh.gated_refresh(spark, good, root, "run1", "current").collect()}
     assert summary["ingest"] == 9 and summary["transform"] == 20 and summary["warehouse"] == 9
-    features = spark.read.parquet(os.path.join(root, "runs", "run1", "features", "order_features"))
-    assert features.count() == 3
-    again = refresh.gated_refresh(spark, good, root, "run1").collect()
+    assert summary["load_database"] == 9
+    for table in ("order_features", "orders", "fact_orders"):
+        assert spark.table(f"current.{table}").count() == 3
+    again = refresh.gated_refresh(spark, good, root, "run1", "current").collect()
     assert {r.stage for r in again} == set(summary)
 
     broken_tables = raw_tables(spark)
@@ -35,11 +37,35 @@ def test_refresh_publishes_once_and_a_failed_gate_publishes_nothing(spark, workd
     broken = os.path.join(workdir, "broken")
     _write_raw(spark, broken, broken_tables)
     with pytest.raises(QualityGateError):
-        refresh.gated_refresh(spark, broken, root, "run2")
+        refresh.gated_refresh(spark, broken, root, "run2", "current")
+    assert spark.table("current.order_items").count() == 4
     assert not os.path.exists(os.path.join(root, "runs", "run2", "_published"))
     assert os.path.exists(os.path.join(root, "runs", "run1", "_published"))
 
 
+def test_failed_refresh_continues_unless_sources_changed(spark, workdir, monkeypatch):
+    source = os.path.join(workdir, "retried")
+    _write_raw(spark, source, raw_tables(spark))
+    root = os.path.join(workdir, "retried-out")
+
+    def fail(*_):
+        raise OSError("made-up failure for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "cleaning_run", fail)
+        with pytest.raises(OSError, match="made-up"):
+            refresh.gated_refresh(spark, source, root, "run", "retried")
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "raw_ingest", fail)  # finished by the first attempt
+        broken.setattr(refresh, "feature_build", fail)
+        with pytest.raises(OSError, match="made-up"):
+            refresh.gated_refresh(spark, source, root, "run", "retried")
+    raw_tables(spark)["customers"].limit(1).write.mode("append").parquet(
+        os.path.join(source, f"{RAW_TABLES['customers']}.parquet"))
+    with pytest.raises(SourceChangedError):
+        refresh.gated_refresh(spark, source, root, "run", "retried")
+
+
 def test_database_load_refuses_populated_targets(spark, workdir):
     cleaned = cleaning.clean_tables(raw_tables(spark))
     rows = {r.table: r.rows for r in refresh.database_load(spark, cleaned, "fixture_load").collect()}
