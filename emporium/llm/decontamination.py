@@ -2,10 +2,12 @@
 
 Texts and items are canonicalised into templates: every number, name and unit of
 measure becomes a placeholder of its type, all else is lower-cased and stripped of
-punctuation. Windows of :data:`WINDOW` template words are hashed and joined. For
-each pair of text and item that shares a window, the share of the item's windows
-that the text holds is counted, and the slots are checked: if the text is the item
-with other parameters, each value of the item became one value everywhere.
+punctuation. Windows of :data:`WINDOW` template words are hashed and joined, which
+gives every place where a text holds a window of an item. Places that lie as in the
+item are one copy of it. For each copy, the share of the item's windows is counted, and
+the slots are checked: if the text is the item with other parameters, each value of the
+item became one value everywhere in the copy. Windows that hold the item's own values
+count in any case.
 
 Everything is a DataFrame expression; no text leaves the JVM.
 """
@@ -18,9 +20,6 @@ from pyspark.sql import functions as F
 from emporium.llm.expressions import bound, computed
 
 WINDOW = 8
-#: Texts are probed at every third word while items are indexed at every word, so
-#: any shared passage of WINDOW + STRIDE - 1 words is found.
-STRIDE = 3
 #: Words in a window that must not be placeholders.
 LITERAL_WORDS = 4
 #: Share of an item's windows that makes a text contaminated.
@@ -36,30 +35,57 @@ UNIT_PATTERN = rf"(?<=[0-9]|[0-9]\s)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])"
 #: A capital letter at the beginning of a sentence says nothing.
 NAME_PATTERN = r"[A-Z](?<=[^.!?:\"\s]\s[A-Z])[\p{L}'-]*"
 NUMBER_PATTERN = r"[0-9]+(?:[.,:/][0-9]+)*"
+#: Control characters around a slot's value; which of them are next to each other tells its type.
+SLOT = "\x01$1\x02$2\x03$3\x04"
 
 
-def template(text: Column) -> Column:
-    """The words of a text in lower case and without punctuation, placeholders for the rest."""
-    for pattern, placeholder in ((UNIT_PATTERN, UNIT), (NAME_PATTERN, NAME), (NUMBER_PATTERN, NUMBER)):
-        text = F.regexp_replace(text, pattern, f" {placeholder} ")
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}<>]+"), lambda word: word != "")
+def split_words(text: Column) -> Column:
+    """The words of a text in lower case and without punctuation; slots are one word each, with their value."""
+    marked = F.regexp_replace(text, f"({UNIT_PATTERN})|({NAME_PATTERN})|({NUMBER_PATTERN})", SLOT)
+    return F.regexp_extract_all(F.lower(marked), F.lit(r"\x01[^\x01\x04]*\x04|[\p{L}\p{N}]+"), F.lit(0))
 
 
-def slot_values(text: Column) -> Column:
-    """What the placeholders of :func:`template` stand for, in the same order."""
-    return F.regexp_extract_all(text, F.lit(f"{UNIT_PATTERN}|{NAME_PATTERN}|{NUMBER_PATTERN}"), F.lit(0))
+def is_slot(word: Column) -> Column:
+    """Whether a word of :func:`split_words` is a number, a name or a unit."""
+    return word.startswith("\x01")
 
 
-def slot_places(forms: Column) -> Column:
-    """The positions of the placeholders among the template's words."""
-    return F.filter(F.transform(forms, lambda word, i: F.when(word.isin(*PLACEHOLDERS), i)), lambda i: i.isNotNull())
+def template(words: Column) -> Column:
+    """The same words with a placeholder for each slot."""
+    return F.transform(words, lambda word: F.when(~is_slot(word), word).when(word.startswith("\x01\x02\x03"), NUMBER)
+                       .when(word.startswith("\x01\x02"), NAME).otherwise(UNIT))
 
 
-def window_hashes(forms: Column, stride: int = 1) -> Column:
-    """A hash of the template words from each ``stride``-th position on."""
-    return bound(forms, lambda known: F.when(F.size(known) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(known) - WINDOW, F.lit(stride)), lambda i: F.xxhash64(
-            F.slice(known, i + 1, WINDOW)))).otherwise(F.array().cast("array<bigint>")))
+def window_hashes(words: Column) -> Column:
+    """A hash of the window that begins at each word."""
+    return bound(words, lambda known: F.when(F.size(known) >= WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size(known) - WINDOW), lambda i: F.xxhash64(F.slice(known, i + 1, WINDOW)))
+        ).otherwise(F.array().cast("array<bigint>")))
+
+
+def _judge_copy(places: Column, begin: Column, item_words: Column, words: Column) -> Column:
+    """(windows found, changed slots) of the copy whose first word would be the text's word ``begin``.
+
+    Each window is taken where it lies nearest to its place in the copy.
+    """
+    near = F.array_sort(F.transform(places, lambda x: F.struct(
+        x["in_item"].alias("in_item"), F.abs(x["in_text"] - x["in_item"] - begin).alias("off"),
+        x["in_text"].alias("in_text"))))
+    chosen = bound(near, lambda known: F.filter(known, lambda x, i: (i == 0) | (
+        F.get(known, i - 1)["in_item"] != x["in_item"])))
+    valued = F.transform(chosen, lambda x: F.filter(
+        F.arrays_zip(F.slice(item_words, x["in_item"] + 1, WINDOW).alias("item"),
+                     F.slice(words, x["in_text"] + 1, WINDOW).alias("text")), lambda pair: is_slot(pair["item"])))
+
+    def judge(windows: Column) -> Column:
+        own = F.filter(windows, lambda pairs: (F.size(pairs) > 0) & F.forall(
+            pairs, lambda pair: pair["item"] == pair["text"]))
+        return bound(F.array_distinct(F.flatten(windows)), lambda pairs: F.struct(
+            F.when(F.size(F.array_distinct(F.transform(pairs, lambda pair: pair["item"]))) == F.size(pairs),
+                   F.size(windows)).otherwise(F.size(own)).alias("found"),
+            F.size(F.filter(pairs, lambda pair: pair["item"] != pair["text"])).alias("changed")))
+
+    return bound(valued, judge)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -67,45 +93,47 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     """The benchmark items that each text holds.
 
     Returns one row for each contaminated text and item: the id column, the item
-    column, ``windows`` (of the item), ``found`` (of them in the text), ``share`` and
-    ``changed_slots`` (values that differ from the item's). Items of fewer words than
-    a window cannot be found. Null texts hold nothing; rows of equal id, null ids
-    included, are judged one by one and reported once.
+    column, ``windows`` (of the item), ``found`` (of them in the text's best copy),
+    ``share`` and ``changed_slots`` (values that differ from the item's). Items of fewer
+    words than a window cannot be found. Null texts hold nothing; rows of equal id, null
+    ids included, are judged one by one and reported once.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").isNotNull())
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
+        F.col("text").isNotNull()).withColumn("text_key", F.xxhash64("text"))
     indexed = items.where(F.col(item_text_column).isNotNull()).select(
-        F.col(item_column).alias("item"), F.col(item_text_column).alias("item_text")).distinct().select(
-        "item", computed(item_forms=template(F.col("item_text")), item_values=slot_values(F.col("item_text")))).select(
-        "*", computed(item_hashes=window_hashes(F.col("item_forms")), item_slots=slot_places(F.col("item_forms"))))
-    index = (indexed.select("item", "item_forms", F.posexplode("item_hashes").alias("at", "hash"))
-             .where(F.size(F.filter(F.slice("item_forms", F.col("at") + 1, WINDOW), lambda word: ~word.isin(
+        F.col(item_column).alias("item"), F.xxhash64(item_text_column).alias("item_key"),
+        computed(item_words=split_words(F.col(item_text_column)))).distinct()
+    index = (indexed.select("item_key", F.size("item_words").alias("length"), computed(forms=template(F.col("item_words"))))
+             .select("item_key", "length", "forms", F.posexplode(window_hashes(F.col("forms"))).alias("in_item", "hash"))
+             .where(F.size(F.filter(F.slice("forms", F.col("in_item") + 1, WINDOW), lambda word: ~word.isin(
                  *PLACEHOLDERS))) >= LITERAL_WORDS)
-             .select("item", "hash").distinct())
-    probes = rows.select("id", F.explode(window_hashes(template(F.col("text")), STRIDE)).alias("hash"))
-    pairs = probes.join(index, "hash").select("id", "item").distinct()
+             .select("item_key", "length", "in_item", "hash").distinct())
+    probes = rows.select("id", "text_key", F.posexplode(window_hashes(template(split_words(F.col("text"))))).alias(
+        "in_text", "hash"))
+    # A copy's windows lie within an item's length of its begin, so each stretch of that length is judged with
+    # its neighbours, however often a text holds the item.
+    stretch = F.floor((F.col("in_text") - F.col("in_item")) / F.col("length")).cast("int")
+    pair = ["id", "text_key", "item_key"]
+    places = (probes.join(index, "hash")
+              .select(*pair, "length", "in_item", "in_text", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
+              .groupBy(*pair, "length", "stretch").agg(F.collect_set(F.struct("in_item", "in_text")).alias("places"))
+              .select(*pair, "places", F.array_distinct(F.filter(
+                  F.transform("places", lambda x: x["in_text"] - x["in_item"]),
+                  lambda begin: F.floor(begin / F.col("length")) == F.col("stretch"))).alias("begins"))
+              .where(F.size("begins") > 0)
+              .groupBy(*pair).agg(F.collect_list(F.struct("places", "begins")).alias("stretches"))
+              .withColumnsRenamed({"id": "pair_id", "text_key": "pair_key"}))
 
     # From here on only texts that share a window with an item are read.
-    held = (rows.join(pairs.withColumnRenamed("id", "pair_id"), F.col("id").eqNullSafe(F.col("pair_id")))
-            .join(indexed, "item")
-            .select("id", "item", "item_values", "item_hashes", "item_slots",
-                    computed(forms=template(F.col("text")), values=slot_values(F.col("text"))))
-            .select("*", computed(hashes=window_hashes(F.col("forms")), slots=slot_places(F.col("forms")))))
-    places = F.transform("item_hashes", lambda hash, i: F.struct(
-        i.alias("in_item"), (F.array_position("hashes", hash) - 1).cast("int").alias("in_text")))
-    held = held.select("*", computed(places=F.filter(places, lambda x: x["in_text"] >= 0)))
-    # Each placeholder of a shared window, with the item's value and the text's.
-    pairs_of_values = F.array_distinct(F.flatten(F.transform("places", lambda x: F.transform(
-        F.filter("item_slots", lambda slot: slot.between(x["in_item"], x["in_item"] + WINDOW - 1)),
-        lambda slot: F.struct(
-            F.get("item_values", F.array_position("item_slots", slot).cast("int") - 1).alias("item"),
-            F.get("values", F.array_position("slots", slot - x["in_item"] + x["in_text"]).cast("int") - 1
-                  ).alias("text"))))))
-    judged = held.select("id", "item", F.size("item_hashes").alias("windows"), F.size("places").alias("found"),
-                         computed(slots=pairs_of_values))
-    consistent = F.size(F.array_distinct(F.transform("slots", lambda slot: slot["item"]))) == F.size("slots")
-    return (judged.withColumn("share", F.col("found") / F.col("windows"))
-            .where((F.col("share") >= LEAST_SHARE) & consistent)
-            .groupBy("id", "item").agg(
-                F.max("windows").alias("windows"), F.max("found").alias("found"), F.max("share").alias("share"),
-                F.min(F.size(F.filter("slots", lambda slot: slot["item"] != slot["text"]))).alias("changed_slots"))
-            .withColumnsRenamed({"id": id_column, "item": item_column}))
+    held = (rows.join(places, (F.col("text_key") == F.col("pair_key")) & F.col("id").eqNullSafe(F.col("pair_id")))
+            .join(indexed, "item_key")
+            .select("id", "item", "item_words", "stretches", computed(words=split_words(F.col("text")))))
+    copies = F.flatten(F.transform("stretches", lambda x: F.transform(x["begins"], lambda begin: _judge_copy(
+        x["places"], begin, F.col("item_words"), F.col("words")))))
+    return (held.select("id", "item", (F.size("item_words") - WINDOW + 1).alias("windows"), F.explode(copies).alias("copy"))
+            .select("id", "item", "windows", "copy.found", (F.col("copy.found") / F.col("windows")).alias("share"),
+                    F.col("copy.changed").alias("changed_slots"))
+            .where(F.col("share") >= LEAST_SHARE)
+            .groupBy("id", "item").agg(F.max(F.struct("share", -F.col("changed_slots"), "windows", "found")).alias("best"))
+            .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.windows", "best.found",
+                    "best.share", (-F.col("best.col2")).alias("changed_slots")))

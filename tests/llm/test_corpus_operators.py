@@ -109,6 +109,19 @@ def test_benchmark_items_are_found_with_other_parameters(spark, docs, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_copies_of_benchmark_items_are_found_whatever_else_repeats(spark):
+    items = spark.createDataFrame([
+        (1, "The baker sold 12 loaves of bread to the people in town and later he sold 15 loaves of bread to the people in town"),
+        (2, "we wait 10 minutes Monday and then see Carol walk 30 steps before we see Carol walk 30 steps once more")],
+        "item_id long, text string")
+    exact = {row.item_id: row.text for row in items.collect()}
+    variant = "At first he sold 77 loaves of bread to the people in town. "
+    texts = spark.createDataFrame([(1, exact[1]), (2, variant + exact[1]), (3, exact[2])], "doc_id long, text string")
+    rows = decontamination.find_leaks(texts, items).collect()
+    assert sorted((row.doc_id, row.item_id, row.share, row.changed_slots) for row in rows) == [
+        (1, 1, 1.0, 0), (2, 1, 1.0, 0), (3, 2, 1.0, 0)]
+
+
 def test_lines_go_only_where_their_site_repeats_them(spark, empty):
     rows = [(i, "a", f"Menu\nown line {i}\n") for i in range(6)] + [(i + 10, "b", f"text {i}") for i in range(5)]
     rows += [(20, "b", "Menu\nrare there"), (21, None, None), (22, "a", " Menu ")]
