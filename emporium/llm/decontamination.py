@@ -7,7 +7,7 @@ gives every place where a text holds a window of an item. Places that lie as in
 item are one copy of it. For each copy, the share of the item's windows is counted, and
 the slots are checked: if the text is the item with other parameters, each value of the
 item became one value everywhere in the copy. Windows that hold the item's own values
-count in any case.
+count in any case. An item shorter than a window is one window as a whole.
 
 Everything is a DataFrame expression; no text leaves the JVM.
 """
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from emporium.llm.expressions import bound, computed
 
 WINDOW = 8
-#: Words in a window that must not be placeholders.
+#: Words that must not be placeholders; windows with fewer are compared with their values.
 LITERAL_WORDS = 4
-#: Share of an item's windows that makes a text contaminated.
-LEAST_SHARE = 0.25
+#: Share of an item's windows that makes a text contaminated, and consecutive words that do so whatever their share.
+LEAST_SHARE, PASSAGE = 0.25, 25
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
@@ -56,15 +56,16 @@ def template(words: Column) -> Column:
                        .when(word.startswith("\x01\x02"), NAME).otherwise(UNIT))
 
 
-def window_hashes(words: Column) -> Column:
-    """A hash of the window that begins at each word."""
-    return bound(words, lambda known: F.when(F.size(known) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(known) - WINDOW), lambda i: F.xxhash64(F.slice(known, i + 1, WINDOW)))
-        ).otherwise(F.array().cast("array<bigint>")))
+def window_hashes(words: Column, size: int) -> Column:
+    """The position and a hash of each window of ``size`` words."""
+    return bound(words, lambda known: F.when(F.size(known) >= size, F.transform(
+        F.sequence(F.lit(0), F.size(known) - size), lambda i: F.struct(
+            i.alias("in_text"), F.xxhash64(F.slice(known, i + 1, size)).alias("hash")))
+        ).otherwise(F.array().cast("array<struct<in_text:int,hash:bigint>>")))
 
 
 def _judge_copy(places: Column, begin: Column, item_words: Column, words: Column) -> Column:
-    """(windows found, changed slots) of the copy whose first word would be the text's word ``begin``.
+    """(windows found, is a passage among them, changed slots) of the copy whose first word would be the text's word ``begin``.
 
     Each window is taken where it lies nearest to its place in the copy.
     """
@@ -73,17 +74,25 @@ def _judge_copy(places: Column, begin: Column, item_words: Column, words: Column
         x["in_text"].alias("in_text"))))
     chosen = bound(near, lambda known: F.filter(known, lambda x, i: (i == 0) | (
         F.get(known, i - 1)["in_item"] != x["in_item"])))
-    valued = F.transform(chosen, lambda x: F.filter(
+    valued = F.transform(chosen, lambda x: F.struct(x["in_item"].alias("in_item"), x["in_text"].alias("in_text"), F.filter(
         F.arrays_zip(F.slice(item_words, x["in_item"] + 1, WINDOW).alias("item"),
-                     F.slice(words, x["in_text"] + 1, WINDOW).alias("text")), lambda pair: is_slot(pair["item"])))
+                     F.slice(words, x["in_text"] + 1, WINDOW).alias("text")), lambda pair: is_slot(pair["item"])).alias("pairs")))
+    further = PASSAGE - WINDOW
+
+    def has_passage(windows: Column) -> Column:
+        return F.exists(F.transform(windows, lambda x, i: bound(F.get(windows, i + further), lambda last: (
+            last["in_item"] - x["in_item"] == further) & (last["in_text"] - x["in_text"] == further))),
+            lambda whole: F.coalesce(whole, F.lit(False)))
 
     def judge(windows: Column) -> Column:
-        own = F.filter(windows, lambda pairs: (F.size(pairs) > 0) & F.forall(
-            pairs, lambda pair: pair["item"] == pair["text"]))
-        return bound(F.array_distinct(F.flatten(windows)), lambda pairs: F.struct(
-            F.when(F.size(F.array_distinct(F.transform(pairs, lambda pair: pair["item"]))) == F.size(pairs),
-                   F.size(windows)).otherwise(F.size(own)).alias("found"),
-            F.size(F.filter(pairs, lambda pair: pair["item"] != pair["text"])).alias("changed")))
+        own = F.filter(windows, lambda x: (F.size(x["pairs"]) > 0) & F.forall(
+            x["pairs"], lambda pair: pair["item"] == pair["text"]))
+        pairs = F.array_distinct(F.flatten(F.transform(windows, lambda x: x["pairs"])))
+        return bound(pairs, lambda known: bound(
+            F.when(F.size(F.array_distinct(F.transform(known, lambda pair: pair["item"]))) == F.size(known), windows)
+            .otherwise(own), lambda counted: F.struct(
+                F.size(counted).alias("found"), has_passage(counted).alias("passage"),
+                F.size(F.filter(known, lambda pair: pair["item"] != pair["text"])).alias("changed"))))
 
     return bound(valued, judge)
 
@@ -94,22 +103,30 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
     Returns one row for each contaminated text and item: the id column, the item
     column, ``windows`` (of the item), ``found`` (of them in the text's best copy),
-    ``share`` and ``changed_slots`` (values that differ from the item's). Items of fewer
-    words than a window cannot be found. Null texts hold nothing; rows of equal id, null
-    ids included, are judged one by one and reported once.
+    ``share`` and ``changed_slots`` (values that differ from the item's). Items of any
+    length are found, so one of a single common word is in many texts. Null texts hold
+    nothing; rows of equal id, null ids included, are judged one by one and reported once.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
         F.col("text").isNotNull()).withColumn("text_key", F.xxhash64("text"))
     indexed = items.where(F.col(item_text_column).isNotNull()).select(
         F.col(item_column).alias("item"), F.xxhash64(item_text_column).alias("item_key"),
         computed(item_words=split_words(F.col(item_text_column)))).distinct()
-    index = (indexed.select("item_key", F.size("item_words").alias("length"), computed(forms=template(F.col("item_words"))))
-             .select("item_key", "length", "forms", F.posexplode(window_hashes(F.col("forms"))).alias("in_item", "hash"))
-             .where(F.size(F.filter(F.slice("forms", F.col("in_item") + 1, WINDOW), lambda word: ~word.isin(
-                 *PLACEHOLDERS))) >= LITERAL_WORDS)
-             .select("item_key", "length", "in_item", "hash").distinct())
-    probes = rows.select("id", "text_key", F.posexplode(window_hashes(template(split_words(F.col("text"))))).alias(
-        "in_text", "hash"))
+    indexed = indexed.where(F.size("item_words") > 0)
+    at, size = F.col("in_item") + 1, F.least(F.size("item_words"), F.lit(WINDOW))
+    index = (indexed.select("item_key", "item_words", size.alias("size"), computed(forms=template(F.col("item_words"))))
+             .withColumn("in_item", F.explode(F.sequence(F.lit(0), F.size("item_words") - F.col("size"))))
+             .withColumn("valued", F.size(F.filter(F.slice("forms", at, F.col("size")), lambda word: ~word.isin(
+                 *PLACEHOLDERS))) < LITERAL_WORDS)
+             .select("item_key", F.size("item_words").alias("length"), "size", "valued", "in_item", F.xxhash64(F.slice(
+                 F.when(F.col("valued"), F.col("item_words")).otherwise(F.col("forms")), at, F.col("size"))).alias("hash"))
+             .distinct())
+    # At most two kinds of windows for each size; texts are probed for those that the items have.
+    kinds = index.select("size", "valued").distinct().collect() or [(WINDOW, False)]
+    probes = (rows.select("id", "text_key", computed(words=split_words(F.col("text"))))
+              .select("id", "text_key", "words", computed(forms=template(F.col("words"))))
+              .select("id", "text_key", F.inline(F.concat(*(
+                  window_hashes(F.col("words" if valued else "forms"), size) for size, valued in kinds)))))
     # A copy's windows lie within an item's length of its begin, so each stretch of that length is judged with
     # its neighbours, however often a text holds the item.
     stretch = F.floor((F.col("in_text") - F.col("in_item")) / F.col("length")).cast("int")
@@ -130,10 +147,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
             .select("id", "item", "item_words", "stretches", computed(words=split_words(F.col("text")))))
     copies = F.flatten(F.transform("stretches", lambda x: F.transform(x["begins"], lambda begin: _judge_copy(
         x["places"], begin, F.col("item_words"), F.col("words")))))
-    return (held.select("id", "item", (F.size("item_words") - WINDOW + 1).alias("windows"), F.explode(copies).alias("copy"))
-            .select("id", "item", "windows", "copy.found", (F.col("copy.found") / F.col("windows")).alias("share"),
+    return (held.select("id", "item", F.greatest(F.size("item_words") - WINDOW + 1, F.lit(1)).alias("windows"), F.explode(copies).alias("copy"))
+            .select("id", "item", "windows", "copy.found", "copy.passage", (F.col("copy.found") / F.col("windows")).alias("share"),
                     F.col("copy.changed").alias("changed_slots"))
-            .where(F.col("share") >= LEAST_SHARE)
+            .where((F.col("share") >= LEAST_SHARE) | F.col("passage"))
             .groupBy("id", "item").agg(F.max(F.struct("share", -F.col("changed_slots"), "windows", "found")).alias("best"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.windows", "best.found",
                     "best.share", (-F.col("best.col2")).alias("changed_slots")))

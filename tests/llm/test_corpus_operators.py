@@ -122,6 +122,19 @@ def test_copies_of_benchmark_items_are_found_whatever_else_repeats(spark):
         (1, 1, 1.0, 0), (2, 1, 1.0, 0), (3, 2, 1.0, 0)]
 
 
+def test_short_and_long_and_numeric_benchmark_items_are_found(spark):
+    long_item = " ".join(f"{a}{b}" for a in "bcdfghjklmnpqrst" for b in ("ada", "ebe", "ico", "odo", "ufu", "aga", "ehe", "iki",
+                                                                        "olo", "umu", "ana", "epe", "iri", "oso", "utu"))
+    items = spark.createDataFrame([(1, "what colour has the evening sky"), (2, "1 2 3 4 5 6 7 8 9 10"), (3, long_item),
+                                   (4, "seven quiet rivers run below the old bridge")], "item_id long, text string")
+    passage = " ".join(long_item.split()[100:150])
+    texts = [(1, "so what colour has the evening sky now"), (2, "count 1 2 3 4 5 6 7 8 9 10 and stop"),
+             (3, "count 9 8 7 6 5 4 3 2 1 0 and stop"), (4, f"here {passage} ends"),
+             *((10 + i, "and " * i + "seven quiet rivers run below the old bridge") for i in range(3))]
+    rows = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert sorted((row.doc_id, row.item_id) for row in rows) == [(1, 1), (2, 2), (4, 3), (10, 4), (11, 4), (12, 4)]
+
+
 def test_lines_go_only_where_their_site_repeats_them(spark, empty):
     rows = [(i, "a", f"Menu\nown line {i}\n") for i in range(6)] + [(i + 10, "b", f"text {i}") for i in range(5)]
     rows += [(20, "b", "Menu\nrare there"), (21, None, None), (22, "a", " Menu ")]
