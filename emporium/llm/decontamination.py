@@ -97,16 +97,9 @@ def _judge_copy(places: Column, begin: Column, item_words: Column, words: Column
     return bound(valued, judge)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """The benchmark items that each text holds.
-
-    Returns one row for each contaminated text and item: the id column, the item
-    column, ``windows`` (of the item), ``found`` (of them in the text's best copy),
-    ``share`` and ``changed_slots`` (values that differ from the item's). Items of any
-    length are found, so one of a single common word is in many texts. Null texts hold
-    nothing; rows of equal id, null ids included, are judged one by one and reported once.
-    """
+def _leaking_copies(docs: DataFrame, items: DataFrame, id_column: str, text_column: str, item_column: str,
+                    item_text_column: str) -> DataFrame:
+    """Every copy of an item that makes its text contaminated, with the text's id and hash."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
         F.col("text").isNotNull()).withColumn("text_key", F.xxhash64("text"))
     indexed = items.where(F.col(item_text_column).isNotNull()).select(
@@ -132,7 +125,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     stretch = F.floor((F.col("in_text") - F.col("in_item")) / F.col("length")).cast("int")
     pair = ["id", "text_key", "item_key"]
     places = (probes.join(index, "hash")
-              .select(*pair, "length", "in_item", "in_text", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
+              .select(*pair, "length", "in_item", "in_text",
+                      F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
               .groupBy(*pair, "length", "stretch").agg(F.collect_set(F.struct("in_item", "in_text")).alias("places"))
               .select(*pair, "places", F.array_distinct(F.filter(
                   F.transform("places", lambda x: x["in_text"] - x["in_item"]),
@@ -144,13 +138,37 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     # From here on only texts that share a window with an item are read.
     held = (rows.join(places, (F.col("text_key") == F.col("pair_key")) & F.col("id").eqNullSafe(F.col("pair_id")))
             .join(indexed, "item_key")
-            .select("id", "item", "item_words", "stretches", computed(words=split_words(F.col("text")))))
+            .select("id", "text_key", "item", "item_words", "stretches", computed(words=split_words(F.col("text")))))
     copies = F.flatten(F.transform("stretches", lambda x: F.transform(x["begins"], lambda begin: _judge_copy(
         x["places"], begin, F.col("item_words"), F.col("words")))))
-    return (held.select("id", "item", F.greatest(F.size("item_words") - WINDOW + 1, F.lit(1)).alias("windows"), F.explode(copies).alias("copy"))
-            .select("id", "item", "windows", "copy.found", "copy.passage", (F.col("copy.found") / F.col("windows")).alias("share"),
-                    F.col("copy.changed").alias("changed_slots"))
-            .where((F.col("share") >= LEAST_SHARE) | F.col("passage"))
-            .groupBy("id", "item").agg(F.max(F.struct("share", -F.col("changed_slots"), "windows", "found")).alias("best"))
+    windows = F.greatest(F.size("item_words") - WINDOW + 1, F.lit(1))
+    return (held.select("id", "text_key", "item", windows.alias("windows"), F.explode(copies).alias("copy"))
+            .select("id", "text_key", "item", "windows", "copy.found", "copy.passage",
+                    (F.col("copy.found") / F.col("windows")).alias("share"), F.col("copy.changed").alias("changed_slots"))
+            .where((F.col("share") >= LEAST_SHARE) | F.col("passage")))
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """The benchmark items that each text holds.
+
+    Returns one row for each contaminated text and item: the id column, the item
+    column, ``windows`` (of the item), ``found`` (of them in the text's best copy),
+    ``share`` and ``changed_slots`` (values that differ from the item's). Items of any
+    length are found, so one of a single common word is in many texts. Null texts hold
+    nothing; rows of equal id, null ids included, are judged one by one and reported once.
+    """
+    copies = _leaking_copies(docs, items, id_column, text_column, item_column, item_text_column)
+    best = F.max(F.struct("share", (-F.col("changed_slots")).alias("kept_slots"), "windows", "found"))
+    return (copies.groupBy("id", "item").agg(best.alias("best"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.windows", "best.found",
-                    "best.share", (-F.col("best.col2")).alias("changed_slots")))
+                    "best.share", (-F.col("best.kept_slots")).alias("changed_slots")))
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """The rows whose own text holds no benchmark item, whatever other rows of the same id or without one hold."""
+    leaks = _leaking_copies(docs, items, id_column, text_column, item_column, item_text_column).select(
+        F.col("id").alias("_leaked"), F.col("text_key").alias("_leaked_key")).distinct()
+    return docs.join(leaks, F.col(id_column).eqNullSafe(F.col("_leaked"))
+                     & (F.xxhash64(text_column) == F.col("_leaked_key")), "left_anti")

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emporium.llm import (byte_pairs, decontamination, language_model, near_duplicates, phrase_fingerprints,
                           repeated_passages, secrets, site_lines, token_files, toxicity)
 
@@ -135,6 +136,15 @@ def test_short_and_long_and_numeric_benchmark_items_are_found(spark):
     assert sorted((row.doc_id, row.item_id) for row in rows) == [(1, 1), (2, 2), (4, 3), (10, 4), (11, 4), (12, 4)]
 
 
+def test_only_texts_with_benchmark_items_are_dropped(spark, workdir):
+    item = "seven quiet rivers run below the old stone bridge"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    texts = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean too"), (2, None)],
+                                  "doc_id long, text string")
+    kept = corpus_pipeline.drop_leaks(spark, texts, workdir).collect()
+    assert {(row.doc_id, row.text) for row in kept} == {(None, "clean"), (1, "clean too"), (2, None)}
+
+
 def test_lines_go_only_where_their_site_repeats_them(spark, empty):
     rows = [(i, "a", f"Menu\nown line {i}\n") for i in range(6)] + [(i + 10, "b", f"text {i}") for i in range(5)]
     rows += [(20, "b", "Menu\nrare there"), (21, None, None), (22, "a", " Menu ")]
