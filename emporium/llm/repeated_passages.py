@@ -6,7 +6,9 @@ neighbouring passages of a text mostly share theirs. A run of passages with one
 a segment. Anchors that occur once cannot belong to a repeat and are dropped; segments
 that occur twice as a whole are repeats as a whole. What remains are segments that share
 an anchor but differ, at the edges of copied passages. They are joined into one string
-for each anchor, and its suffix array puts equal passages next to each other.
+for each anchor, and its suffix array puts equal passages next to each other. An anchor of
+a frequent passage has too many of them for one task. There, each of a segment's passages,
+at most 73, is hashed, and the hashes are counted.
 
 Texts are told apart by a 64-bit hash; one wrong match is expected in billions of texts.
 """
@@ -28,7 +30,7 @@ from emporium.session import new_work_dir
 
 PASSAGE, ANCHOR = 200, 128
 CONTEXT = PASSAGE - ANCHOR
-#: Differing segments of one anchor beyond which they are dealt out by their surroundings.
+#: Differing segments of one anchor beyond which their passages are counted by hash.
 MANY = 2_000
 
 
@@ -120,30 +122,35 @@ def repeated_starts(segments: list[bytes], places: list[int]) -> list[np.ndarray
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the listed segments of each text, under the key by which they are compared."""
+    """The bytes of the listed segments of each text."""
     for batch in text_slices(batches):
         found = []
         for key, text, listed in zip(*(batch.column(name).to_pylist() for name in ("key", "text", "listed")), strict=True):
             data = text.encode()
             for x in listed:
                 segment = data[x["start"]:x["start"] + x["passages"] + PASSAGE - 1]
-                row = (key, x["start"], x["place"], segment)
-                if x["differing"] <= MANY:
-                    found.append((x["anchor"].to_bytes(8, "big", signed=True), *row))
-                    continue
-                # A passage has at least half of what surrounds its anchor on one side of it.
-                half, end = CONTEXT // 2, x["place"] + ANCHOR
-                for side, near in ((b"l", segment[max(0, x["place"] - half):end]), (b"r", segment[x["place"]:end + half])):
-                    if len(near) == ANCHOR + half:
-                        found.append((hashlib.blake2b(side + near, digest_size=16).digest(), *row))
+                found.append((x["anchor"], key, x["start"], x["place"], segment))
         columns = zip(*found, strict=True) if found else ([],) * 5
-        kinds = (pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)],
-                                         names=["meet", "key", "start", "place", "segment"])
+                                         names=["anchor", "key", "start", "place", "segment"])
+
+
+def _hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every passage of the listed segments of each text."""
+    for batch in _cut(batches):
+        hashes = []
+        for segment in batch.column("segment").to_pylist():
+            # The first and the last 128 bytes of a passage overlap: together they are all of it.
+            parts = _window_hashes(BYTE_VALUES[np.frombuffer(segment, np.uint8)], ANCHOR)
+            hashes.append(mixed(parts[:-CONTEXT] * MULTIPLIER + parts[CONTEXT:]).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(name) for name in ("anchor", "key", "start")), pa.array(hashes, pa.list_(pa.int64()))],
+            names=["anchor", "key", "start", "hashes"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the segments of each key; rows come sorted by it."""
+    """Compare the segments of each anchor; rows come sorted by it."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
     for _, group in groupby(rows, key=lambda row: row[0]):
         group = list(group)
@@ -207,13 +214,25 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         "key", "start", (F.col("start") + F.col("passages") + (PASSAGE - 1)).alias("end"))
     edges = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("differing"), F.min("n").alias("least")).where(
         "differing > 1 and least = 1").select("anchor", "differing")
-    listed = (kinds.join(edges, "anchor").select("at.*", "anchor", "differing").groupBy("key").agg(
-        F.collect_list(F.struct("start", "passages", "place", "anchor", "differing")).alias("listed")))
-    cut = (rows.select("key", "text").join(listed, "key").dropDuplicates(["key"])
-           .select("key", "text", "listed").mapInArrow(
-               _cut, "meet binary, key bigint, start int, place int, segment binary"))
-    partly = cut.repartition("meet").sortWithinPartitions("meet").mapInArrow(
+
+    def listed_texts(anchors: DataFrame) -> DataFrame:
+        listed = kinds.join(anchors.select("anchor"), "anchor").select("at.*", "anchor").groupBy("key").agg(
+            F.collect_list(F.struct("start", "passages", "place", "anchor")).alias("listed"))
+        return rows.select("key", "text").join(listed, "key").dropDuplicates(["key"]).select("key", "text", "listed")
+
+    cut = listed_texts(edges.where(F.col("differing") <= MANY)).mapInArrow(
+        _cut, "anchor bigint, key bigint, start int, place int, segment binary")
+    partly = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare, "key bigint, start int, end int")
+    frequent = edges.where(F.col("differing") > MANY)
+    if not frequent.isEmpty():
+        passages = stored(listed_texts(frequent).mapInArrow(
+            _hash_passages, "anchor bigint, key bigint, start int, hashes array<bigint>"), "passages").select(
+            "anchor", "key", "start", F.posexplode("hashes").alias("offset", "hash"))
+        twice = passages.groupBy("anchor", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        start = F.col("start") + F.col("offset")
+        partly = partly.unionByName(passages.join(twice, ["anchor", "hash"]).select(
+            "key", start.alias("start"), (start + PASSAGE).alias("end")))
     spans = whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return rows.join(spans, "key", "left").select("id", "text", "spans").mapInArrow(
         _remove, f"id {rows.schema['id'].dataType.simpleString()}, n_bytes bigint, n_removed bigint, n_spans bigint, "

@@ -86,6 +86,28 @@ def test_repeated_passages_equal_brute_force(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_frequent_passages_do_not_meet_in_one_comparison(spark, monkeypatch):
+    many, compare = repeated_passages.MANY, repeated_passages._compare
+
+    def compare_few(batches):
+        batches = list(batches)
+        met = Counter(key for batch in batches for key in batch.column(0).to_pylist())
+        assert max(met.values(), default=0) <= many
+        yield from compare(iter(batches))
+
+    monkeypatch.setattr(repeated_passages, "_compare", compare_few)
+    shared = "".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(7))[:400]
+    own = [hashlib.sha512(f"text {i}".encode()).hexdigest() for i in range(many + 500)]
+    texts = [f"{x}<{shared}>{x[::-1]}" for x in own]
+    starts = range(len(texts[0]) - repeated_passages.PASSAGE + 1)
+    counts = Counter(hash(text[i:i + repeated_passages.PASSAGE]) for text in texts for i in starts)
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    rows = {row.doc_id: bytes(row.kept).decode() for row in found.collect()}
+    for i, text in enumerate(texts):
+        repeated = [at for at in starts if counts[hash(text[at:at + repeated_passages.PASSAGE])] > 1]
+        assert rows[i] == text[:repeated[0]] + text[repeated[-1] + repeated_passages.PASSAGE:]
+
+
 def test_secrets_are_found_by_form_and_by_randomness(spark, empty):
     # Made-up credentials.
     key = "q7Zr1XbT9kLw3VmPz8Ns5YcHd2GfJ6RaUe0KtQxWi4oB+ESvM/lCgnyDhFupAj"
