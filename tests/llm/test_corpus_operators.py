@@ -177,6 +177,15 @@ def test_lines_go_only_where_their_site_repeats_them(spark, empty):
     assert site_lines.drop_site_boilerplate(empty).count() == 0
 
 
+def test_small_sites_lose_their_menus_but_not_their_copied_pages(spark):
+    rows = [(1, "a", "Menu\none"), (2, "a", "Menu\ntwo"), (3, "b", "copied page"), (4, "b", "copied page"), (5, "b", "other"),
+            *((10 + i, "c", f"line {i // 2 if i < 2 else i}\npage {i}") for i in range(60))]
+    cleaned = {row.doc_id: row.text for row in site_lines.drop_site_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert (cleaned[1], cleaned[2]) == ("one", "two")
+    assert all(cleaned[i] == text for i, site, text in rows if site != "a")
+
+
 def test_language_model_counts_and_sums_to_one(docs, empty):
     rows = language_model.score_texts(docs, F.col("doc_id") < 5).collect()
     trained = Counter(word for i, text in TEXTS if i and i < 5 for word in [*text.lower().split(), None])
