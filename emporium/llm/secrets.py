@@ -1,7 +1,7 @@
 """Secret scan: credential patterns, and strings that look drawn at random.
 
 Three patterns find credentials by their form. Beyond those, every long run of
-encoding characters is a candidate. Its encoding (hexadecimal, base 32 or base 64)
+encoding characters is a candidate. Its encoding (base 16, 32, 36, 58, 62 or 64)
 is inferred from its characters, and a battery of tests asks whether it looks
 random in that alphabet:
 
@@ -32,13 +32,17 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ASSIGN_VALUE = 8
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
+#: Below 16 characters even a string without any equal pair is likelier in ordinary writing than FALSE_DISCOVERIES.
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 #: Kinds of spans in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
 BASE_64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 BASE_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE_16 = "0123456789abcdef"
+BASE_36 = "0123456789abcdefghijklmnopqrstuvwxyz"
+BASE_58 = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
+BASE_62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 #: In ordinary writing, the chance that two letters are equal, and that three are.
 EQUAL_PAIR, EQUAL_TRIPLE = 0.067, 0.0058
 #: Below this probability a test finds a candidate structured.
@@ -81,9 +85,12 @@ def find_spans(text: Column, pattern: str) -> Column:
 def _battery(text: Column) -> Column:
     """(is it structured, how likely is ordinary writing to spread as evenly) for one candidate."""
     alphabet = (F.when(text.rlike("^[0-9a-fA-F]+$"), F.lit(BASE_16))
-                .when(text.rlike("^[A-Z2-7]+$"), F.lit(BASE_32)).otherwise(F.lit(BASE_64)))
+                .when(text.rlike("^[A-Z2-7]+$"), F.lit(BASE_32))
+                .when(text.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), F.lit(BASE_36))
+                .when(text.rlike(f"^[{BASE_58}]+$"), F.lit(BASE_58))
+                .when(text.rlike("^[A-Za-z0-9]+$"), F.lit(BASE_62)).otherwise(F.lit(BASE_64)))
     # The URL-safe variant of base 64 writes the last two characters differently.
-    plain = F.translate(F.when(alphabet == BASE_16, F.lower(text)).otherwise(text), "-_", "+/")
+    plain = F.translate(F.when(alphabet.isin(BASE_16, BASE_36), F.lower(text)).otherwise(text), "-_", "+/")
 
     def measure(x: Column) -> Column:
         n, k, values = F.length(x["plain"]), F.length(x["alphabet"]), x["values"]
@@ -156,7 +163,8 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     spans = docs.sparkSession.read.parquet(path)
 
     def length_class(x: Column) -> Column:
-        return F.floor(F.log2((x["end"] - x["start"]).cast("double"))).cast("int")
+        """Two classes for each doubling, so that long strings are not held to the evidence of short ones."""
+        return F.floor(2 * F.log2((x["end"] - x["start"]).cast("double"))).cast("int")
 
     def step(x: Column) -> Column:
         """The probability's power of ten, rounded up, so that no candidate gains by it."""

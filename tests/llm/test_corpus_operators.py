@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter
+from random import Random
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,6 +134,17 @@ def test_benchmark_items_are_found_with_other_parameters(spark, docs, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_random_keys_of_smaller_alphabets_and_short_ones_are_found(spark):
+    # Made-up keys.
+    draw = Random(5)
+    keys = ["".join(draw.choices(letters + digits, k=64)) for letters in (ascii_lowercase, ascii_uppercase) for _ in range(20)]
+    short = "k3VxQ8mTz1RbY6nWf0Hd"
+    texts = [(i, f"see {key} there") for i, key in enumerate([*keys, short])]
+    rows = {row.doc_id: row.n_random for row in secrets.scan_secrets(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert rows.pop(len(keys)) == 1 and sum(rows.values()) >= 38
+
+
 def test_copies_of_benchmark_items_are_found_whatever_else_repeats(spark):
     items = spark.createDataFrame([
         (1, "The baker sold 12 loaves of bread to the people in town and later he sold 15 loaves of bread to the people in town"),
