@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (byte_pairs, decontamination, language_model, near_duplicates, phrase_fingerprints,
-                          repeated_passages, secrets, site_lines, token_files, toxicity)
+from emporium.llm import (byte_pairs, decontamination, filter_audit, language_model, near_duplicates,
+                          phrase_fingerprints, quality, repeated_passages, secrets, site_lines, token_files, toxicity)
 from emporium.llm.shipping import ship_package
 from emporium.session import new_work_dir
 
@@ -99,3 +99,24 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to byte-pair ids and decode them again, with checksums of both."""
     found = byte_pairs.encode_texts(_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"))
     return found.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, and whether it was held out from training."""
+    path = new_work_dir(spark, "statistics")
+    quality.add_statistics(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text").write.parquet(path)
+    docs = spark.read.parquet(path)
+    labels = _table(spark, data_dir, "labels").where(_remainder("doc_id", 5) != 0).select("doc_id", "quality")
+    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, step by step in all their orders."""
+    marks = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
+    counts = filter_audit.count_failures(
+        _table(spark, data_dir, "documents"), marks, filter_audit.text_failures(F.col("text")),
+        copy_bit=1 << len(filter_audit.TEXT_FILTERS), part=F.coalesce("lang", F.lit("")))
+    return filter_audit.audit_orders(counts, filter_audit.TEXT_FILTERS + filter_audit.COPY_FILTER)
