@@ -25,18 +25,11 @@ enriched AS (
     LEFT JOIN reviews r USING (order_id)
     LEFT JOIN raw_products p USING (product_id)
     LEFT JOIN names n ON n.product_category_name = coalesce(p.product_category_name, 'unknown')
-),
-sales AS (
-    SELECT category, count(*) AS units, count(DISTINCT order_id) AS order_count,
-           sum(price) AS item_revenue, sum(freight) AS freight
-    FROM enriched GROUP BY category
-),
-rated AS (
-    SELECT category, avg(review_score) AS average_review_score, count(*) AS reviewed_orders
-    FROM (SELECT DISTINCT category, order_id, review_score FROM enriched WHERE review_score IS NOT NULL)
-    GROUP BY category
 )
-SELECT s.category, s.units, s.order_count, s.item_revenue, s.freight, r.average_review_score,
-       coalesce(r.reviewed_orders, 0) AS reviewed_orders,
-       CAST(dense_rank() OVER (ORDER BY s.item_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
-FROM sales s LEFT JOIN rated r USING (category)
+-- Each order is one row for a category first, so that its rating counts once.
+SELECT category, CAST(sum(units) AS BIGINT) AS units, count(*) AS order_count, sum(revenue) AS item_revenue,
+       sum(freight) AS freight, avg(score) AS average_review_score, count(score) AS reviewed_orders,
+       CAST(dense_rank() OVER (ORDER BY sum(revenue) DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM (SELECT category, count(*) AS units, sum(price) AS revenue, sum(freight) AS freight, max(review_score) AS score
+      FROM enriched GROUP BY category, order_id)
+GROUP BY category

@@ -1,27 +1,18 @@
--- Monthly acquisition cohorts with retention per month offset, inactive months as zero.
-WITH active AS (
-    SELECT DISTINCT c.customer_unique_id,
-           date_trunc('month', CAST(o.order_purchase_timestamp AS TIMESTAMP))::DATE AS month
-    FROM raw_orders o JOIN raw_customers c USING (customer_id)
-),
-firsts AS (
-    SELECT customer_unique_id, min(month) AS cohort_month FROM active GROUP BY customer_unique_id
-),
-sizes AS (
-    SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month
-),
-grid AS (
-    SELECT s.cohort_month, s.cohort_size, CAST(g.generate_series AS INTEGER) AS month_offset
-    FROM sizes s,
-         generate_series(0, date_diff('month', s.cohort_month, (SELECT max(month) FROM active))) g
-),
-visits AS (
-    SELECT f.cohort_month, date_diff('month', f.cohort_month, a.month) AS month_offset,
-           count(*) AS customers
-    FROM active a JOIN firsts f USING (customer_unique_id)
-    GROUP BY 1, 2
+-- Monthly acquisition cohorts with retention per month offset, months without purchases as zero.
+-- A histogram of the offsets in which each cohort bought holds all its counts; offset 0 is its size.
+SELECT cohort_month, month_offset, coalesce(bought[month_offset], 0)::BIGINT AS customers,
+       bought[0]::BIGINT AS cohort_size, coalesce(bought[month_offset], 0)::DOUBLE / bought[0] AS retention_rate
+FROM (
+    SELECT cohort_month, bought,
+           unnest(range(0, 1 + date_diff('month', cohort_month, max(latest) OVER ())))::INTEGER AS month_offset
+    FROM (
+        SELECT months[1] AS cohort_month, max(months[-1]) AS latest,
+               histogram(date_diff('month', months[1], month)) AS bought
+        FROM (SELECT months, unnest(months) AS month
+              FROM (SELECT list_sort(list(DISTINCT CAST(date_trunc('month', CAST(order_purchase_timestamp AS TIMESTAMP))
+                                                        AS DATE))) AS months
+                    FROM raw_orders JOIN raw_customers USING (customer_id)
+                    GROUP BY customer_unique_id))
+        GROUP BY months[1]
+    )
 )
-SELECT g.cohort_month, g.month_offset, coalesce(v.customers, 0) AS customers, g.cohort_size,
-       coalesce(v.customers, 0)::DOUBLE / g.cohort_size AS retention_rate
-FROM grid g
-LEFT JOIN visits v ON v.cohort_month = g.cohort_month AND v.month_offset = g.month_offset
