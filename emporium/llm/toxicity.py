@@ -2,9 +2,10 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every
 window of a text is compressed with both, and the difference of the two lengths
-says how toxic the window reads. Both dictionaries end with the same common
-passages, so everyday wording costs the same with either and the difference comes
-from what is typical of one class. A logistic curve, fitted on the training rows,
+says how toxic the window reads. Most of any text is everyday wording, and zstandard's
+trainer fills a dictionary with it whatever the class. It therefore trains the part that
+both dictionaries share, so that everyday wording costs the same with either; before it
+stand the words that each class uses significantly more often. A logistic curve, fitted on the training rows,
 turns a text's window differences into a calibrated score between 0 and 1; the
 decision threshold is 0.5.
 """
@@ -13,19 +14,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from emporium.llm.textbatches import binary_rows, joined_bytes, lower_case, text_slices, words
+from emporium.llm.shipping import ship_package
+from emporium.llm.textbatches import joined_bytes, text_slices
+from emporium.session import new_work_dir
 
 WINDOW, STEP = 96, 72
 #: Bytes of a dictionary that are typical of its class, and bytes that both share.
 OWN_BYTES, COMMON_BYTES = 1024, 8192
+#: Passages that each ordinary text gives to the common part at most, evenly spaced, and their length.
+PASSAGES, PASSAGE = 16, 64
 #: A word is typical of a class if its share of documents is this many standard errors higher there.
 TYPICAL = 6.0
 #: Window differences, in bytes, that count as a hit.
@@ -101,48 +107,31 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(scaled @ self.weights[:-1] + self.weights[-1], -60, 60)))
 
 
-def _word_counts(column: pa.Array, toxic: np.ndarray) -> pa.Table:
-    """How many ordinary and toxic texts hold each word, counted slice by slice."""
-    counted = []
-    labelled = pa.RecordBatch.from_arrays([column, pa.array(toxic)], names=["text", "toxic"])
-    for batch in text_slices(iter([labelled])):
-        data, rows = joined_bytes(batch.column("text"))
-        data = lower_case(data)
-        letter = ((data >= 0x61) & (data <= 0x7A)) | (data >= 0x80)
-        letters, starts, first = words(np.where(letter, data, np.uint8(0x20)), rows)
-        found = binary_rows(letters, starts).dictionary_encode()
-        size = max(len(found.dictionary), 1)
-        row = np.repeat(np.arange(batch.num_rows), np.diff(first))
-        pairs = np.unique(row * size + found.indices.to_numpy())  # each word once for each text
-        label = batch.column("toxic").to_numpy()[pairs // size]
-        counted.append(pa.table([found.dictionary, *(np.bincount(pairs[label == k] % size, minlength=size)
-                                                     [:len(found.dictionary)] for k in (0, 1))],
-                                names=["word", "ordinary", "toxic"]))
-    return pa.concat_tables(counted).group_by("word").aggregate([("ordinary", "sum"), ("toxic", "sum")])
-
-
-def _typical_words(column: pa.Array, toxic: np.ndarray) -> tuple[bytes, bytes]:
-    """Words that ordinary and toxic texts have more often than the other class, most typical last."""
-    found = _word_counts(column, toxic)
-    counts = np.stack([found.column(name).to_numpy() for name in ("ordinary_sum", "toxic_sum")])
-    totals = np.bincount(toxic, minlength=2)
-    share = counts.sum(axis=0) / totals.sum()
-    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / totals).sum())
-    typical = []
-    for k in (0, 1):
-        distance = (counts[k] / totals[k] - counts[1 - k] / totals[1 - k]) / error
-        chosen = np.flatnonzero(distance >= TYPICAL)
-        ranked = sorted(zip(distance[chosen], found.column("word").take(pa.array(chosen)).to_pylist(), strict=True))
-        typical.append(b"".join(b" " + word for _, word in ranked)[-OWN_BYTES:] + b" ")
-    return typical[0], typical[1]
-
-
-def _common_passages(column: pa.Array) -> bytes:
-    """The passages that zstandard's trainer picks from ordinary text."""
-    samples = []
-    for value in column:
-        text = value.as_py().encode().lower()
-        samples += [text[i:i + 64] for i in range(0, len(text) - 63, 640)]
+def _typical_words(rows: DataFrame) -> tuple[bytes, bytes]:
+    """Words that ordinary and toxic texts hold more often than the other class, most typical last.
+
+    Each is in dozens of texts, so few of the rows' words are among them.
+    """
+    totals = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"[a-z\P{ASCII}]+"), F.lit(0)))
+    found = rows.select("label", F.explode(words).alias("word")).groupBy("word").agg(
+        *(F.count_if(F.col("label") == k).alias(f"n{k}") for k in (0, 1)))
+    share = (F.col("n0") + F.col("n1")) / sum(totals.values())
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-12)) * (1 / totals[0] + 1 / totals[1]))
+    distance = (F.col("n1") / totals[1] - F.col("n0") / totals[0]) / error
+    typical = found.select("word", distance.alias("distance")).where(F.abs("distance") >= TYPICAL).orderBy(
+        F.abs("distance"), "word").collect()
+    ordinary, toxic = ("".join(f" {row.word}" for row in typical if (row.distance > 0) == k) for k in (False, True))
+    return ordinary.encode()[-OWN_BYTES:] + b" ", toxic.encode()[-OWN_BYTES:] + b" "
+
+
+def _common_passages(rows: DataFrame) -> bytes:
+    """The passages that zstandard's trainer picks from ordinary text; only short samples reach the Spark driver."""
+    step = F.greatest(F.lit(10 * PASSAGE), F.ceil(F.length("text") / PASSAGES).cast("int"))
+    found = rows.where("label = 0").select(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), step),
+        lambda at: F.substring("text", at, F.lit(PASSAGE))).alias("passages")).orderBy("passages").collect()
+    samples = [text.encode() for row in found for text in row.passages]
     try:
         trained = zstandard.train_dictionary(COMMON_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # the trainer refuses very small samples
@@ -150,30 +139,35 @@ def _common_passages(column: pa.Array) -> bytes:
     return trained[-COMMON_BYTES * 7 // 8:]  # what precedes them are entropy tables
 
 
-def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                 max_bytes: int = 48_000_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Train on labelled rows; the caller bounds their number.
 
-    Of those rows, in a fixed random order, as many are used as fit into
-    ``max_bytes`` of text. Rows with a null label are left out. If a class is
+    Whole texts stay on the executors. Rows with a null label are left out. If a class is
     missing, the model gives every text the share of toxic rows as its score.
     """
-    rows = labelled.where(F.col(label_column).isNotNull()).select(
-        F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label"))
-    order = Window.orderBy(F.xxhash64("text"), "label").rowsBetween(Window.unboundedPreceding, 0)
-    kept = (rows.withColumn("_bytes", F.sum(F.octet_length("text")).over(order))
-            .where(F.col("_bytes") <= max_bytes).select("text", "label").toArrow())
-    toxic = (kept.column("label").to_numpy() > 0).astype(np.int64)
-    model = ToxicityModel(base_rate=float(toxic.mean()) if len(toxic) else 0.0)
-    if len(np.unique(toxic)) < 2:
+    spark = labelled.sparkSession
+    ship_package(spark)
+    path = new_work_dir(spark, "toxicity")
+    labelled.where(F.col(label_column).isNotNull()).select(
+        F.translate(F.coalesce(F.col(text_column), F.lit("")), ascii_uppercase, ascii_lowercase).alias("text"),
+        (F.col(label_column) > 0).cast("int").alias("label")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    different = rows.dropDuplicates()  # copies would make their own words typical
+    model = ToxicityModel(base_rate=rows.agg(F.avg("label")).first()[0] or 0.0)
+    if model.base_rate in (0.0, 1.0):
         return model
-    column = kept.column("text").combine_chunks()
-    common = _common_passages(column.filter(pa.array(toxic == 0)))
-    ordinary, hostile = _typical_words(column, toxic)
-    model.ordinary = ordinary.rjust(OWN_BYTES + 1) + common
-    model.toxic = hostile.rjust(OWN_BYTES + 1) + common
-    features = np.concatenate([model.features(batch.column("text"))
-                               for batch in text_slices(iter(kept.select(["text"]).combine_chunks().to_batches()))])
+    common = _common_passages(different)
+    model.ordinary, model.toxic = (own.rjust(OWN_BYTES + 1) + common for own in _typical_words(different))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = model.features(batch.column("text"))
+            nested = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], found.ravel())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), nested], names=["label", "features"])
+
+    measured = rows.mapInArrow(measure, "label int, features array<double>").toArrow().combine_chunks()
+    toxic = measured.column("label").to_numpy()
+    features = measured.column("features").combine_chunks().flatten().to_numpy().reshape(len(toxic), -1)
     model.center, model.spread = features.mean(axis=0), features.std(axis=0) + 1e-9
     inputs = np.c_[(features - model.center) / model.spread, np.ones(len(features))]
     weights = np.zeros(inputs.shape[1])
