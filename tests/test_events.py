@@ -92,6 +92,21 @@ def test_recomputed_ids_keep_literal_types(spark):
     assert len(ids) == 1 and ids[0].computed_id == python_id(odd) and ids[0].matches is False
 
 
+def test_ids_agree_with_python_for_every_ascii_character_and_number(spark):
+    # Made-up ids with control characters, and an extra field with numbers that are easily rewritten.
+    events = [make_event(order_id=f"a{chr(code)}b", customer_id="\\u000b" + chr(code)) for code in range(128)]
+    rows = [(event["order_id"], json.dumps(event, sort_keys=True)) for event in events]
+    judged = ev.validate_messages(_messages(spark, rows)).collect()
+    assert [r.reason for r in judged if not r.accepted] == [] and len(judged) == 128
+    texts = ["1.0", "1", "-0.0", "1e5", "1E-7", "12345678901234567890123", "[1.10, null, {\"b\": true, \"a\": 0.1}]"]
+    odd = []
+    for text in texts:
+        event = make_event() | {"extra": json.loads(text)}
+        odd.append(("o1", json.dumps(event).replace(json.dumps(json.loads(text)), text)))
+    ids = ev.recomputed_ids(_messages(spark, odd)).orderBy("offset").collect()
+    assert [r.computed_id for r in ids] == [python_id(json.loads(value)) for _, value in odd]
+
+
 def test_publish_writes_exactly_what_python_would_send(spark, workdir):
     tables = cleaned_tables(spark)
     log = ev.order_event_log(tables["orders"], tables["order_reviews"])
