@@ -1,19 +1,12 @@
-"""The batch refresh as write–audit–publish jobs.
+"""The jobs of the batch refresh: write aside, audit, then make visible.
 
-Every stage writes a new immutable version under a run folder, audits it
-(quality gates, reconciliations, read-back comparisons) and only then
-publishes it. A failed stage leaves the previously published version
-current. Stages pass paths to one another, never driver-side data.
-
-Limits: Parquet folders and catalog tables have no multi-table transaction,
-so publishing several tables is a sequence of renames or view replacements;
-readers should resolve one run and read every table of that run.
+Every job writes a new immutable version, audits it (quality gates, reconciliations,
+read-back comparisons) and only then moves it to its place. ``gated_refresh`` runs them in
+order and publishes all their tables together.
 """
 
 from __future__ import annotations
 
-import re
-import time
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +18,7 @@ from emporium.operators.diff import frame_diff
 from emporium.operators.quality import require_quality
 from emporium.plans import cleaning, features, quality_rules, reconcile, reports, sql_reports, warehouse
 from emporium.schemas import RAW_REQUIRED, RAW_TABLES
+from emporium.session import new_work_dir
 from emporium.sources.fingerprint import file_manifest, require_unchanged
 from emporium.sources.snapshot import (checksum_aggregates, export_csv, move, path_exists,
                                        remove_own, write_verified_parquet)
@@ -122,7 +116,7 @@ def gate(spark: SparkSession, findings: DataFrame, path: str) -> DataFrame:
 def cleaning_run(spark: SparkSession, raw: Mapping[str, DataFrame], run_dir: str) -> DataFrame:
     """Apply the nine cleaners and write the cleaned layer; rows in and out per table."""
     cleaned = cleaning.clean_tables(raw)
-    staging = f"{run_dir}/cleaned.staging"
+    staging = f"{run_dir}/cleaned.staging-{uuid.uuid4().hex[:8]}"
     write_all(cleaned, lambda label: f"{staging}/{label}")
     move(spark, staging, f"{run_dir}/cleaned")
     return reconcile.row_counts(raw, read_layer(spark, f"{run_dir}/cleaned", list(cleaned)))
@@ -133,15 +127,24 @@ def cleaning_run(spark: SparkSession, raw: Mapping[str, DataFrame], run_dir: str
 FEATURE_TABLES = ["order_features", "customer_features", "product_features"]
 
 
+def write_features(cleaned: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write the order features, then the two tables that are built from the written ones."""
+    orders = write_verified_parquet(features.build_order_features(cleaned, check=True), f"{folder}/order_features")
+    return {"order_features": orders, **write_all({
+        "customer_features": features.build_customer_features(cleaned["customers"], orders),
+        "product_features": features.build_product_features(cleaned["products"], cleaned["order_items"],
+                                                            cleaned["translation"], orders),
+    }, lambda name: f"{folder}/{name}")}
+
+
 def feature_build(spark: SparkSession, cleaned: Mapping[str, DataFrame], run_dir: str) -> DataFrame:
     """Build and reconcile the feature tables; publish them only when all 20 checks pass.
 
     The tables are written to a staging folder and the checks run on the
     read-back copies, so the audited bytes are exactly the published ones.
     """
-    built = features.build_feature_tables(cleaned, check=True)
-    staging = f"{run_dir}/features.staging"
-    written = write_all(built, lambda name: f"{staging}/{name}")
+    staging = f"{run_dir}/features.staging-{uuid.uuid4().hex[:8]}"
+    written = write_features(cleaned, staging)
     checks = reconcile.feature_checks(cleaned, written)
     checks = write_verified_parquet(checks, f"{staging}/reconciliation")
     try:
@@ -163,95 +166,98 @@ class LoadRefusedError(ValueError):
     """Raised when a load would overwrite populated tables without ``replace``."""
 
 
-def _table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
+def checksums(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
+    """Row count and order-independent row-hash sums of every table, in one job."""
+    rows = _union([table.agg(*checksum_aggregates(table)).withColumn("table", F.lit(name))
+                   for name, table in tables.items()]).collect()
+    return {row["table"]: {k: v for k, v in row.asDict().items() if k != "table"} for row in rows}
 
-def checksum_of(df: DataFrame) -> dict:
-    """Row count and order-independent row-hash sums of a table (one pass)."""
-    return df.agg(*checksum_aggregates(df)).first().asDict()
 
+def load_tables(spark: SparkSession, cleaned: Mapping[str, DataFrame], database: str,
+                order_features: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Load the nine cleaned tables into the new catalog database ``database`` and verify them.
 
-def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], database: str,
-                  replace: bool = False) -> DataFrame:
-    """Load the nine cleaned tables into catalog tables, parents first, and verify them.
-
-    The load constraints must hold first. Populated targets are refused unless
-    ``replace``. Tables are written as staging tables, which must pass all fifteen
-    checks before they are swapped in, so a failure keeps the old contents.
-    Replaced tables are renamed aside (``<table>__replaced_<load id>``), never
-    dropped.
+    The load constraints must hold first. ``order_features`` of the same cleaned tables,
+    if written already, save building them again.
     """
     violations = quality_rules.constraint_violations(cleaned).collect()
     if violations:
         raise LoadRefusedError("load constraints violated: " + "; ".join(
             f"{r['table']}.{r['column']} {r['kind']} ({r['count']})" for r in violations))
+    spark.sql(f"CREATE DATABASE {database}")
+
+    def load(label: str) -> None:
+        cleaned[label].write.mode("errorifexists").saveAsTable(f"{database}.{label}")
+
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        list(pool.map(load, LOAD_ORDER))
+    loaded = {label: spark.table(f"{database}.{label}") for label in LOAD_ORDER}
+    verify_load(spark, cleaned, loaded, order_features)
+    return loaded
+
+
+def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], database: str,
+                  replace: bool = False) -> DataFrame:
+    """Load the nine cleaned tables under their names in ``database``, once they are verified.
+
+    Every load goes to a database of its own, ``<database>_load_<id>``. When all fifteen
+    checks have passed, the names in ``database``, which are views, are pointed to it one
+    by one. Each name leads to a whole table at any time, and a failed load changes none.
+    Populated names are refused unless ``replace``; replaced tables are not dropped.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    populated = [label for label in LOAD_ORDER if _table_exists(spark, f"{database}.{label}")
+    populated = [label for label in LOAD_ORDER if spark.catalog.tableExists(f"{database}.{label}")
                  and not spark.table(f"{database}.{label}").isEmpty()]
     if populated and not replace:
         raise LoadRefusedError(f"targets already populated: {populated}")
-    load_id = uuid.uuid4().hex[:8]
-    expected = {}
-    for label in LOAD_ORDER:
-        name = f"{database}.{label}__staging_{load_id}"
-        expected[label] = checksum_of(cleaned[label])
-        cleaned[label].write.mode("errorifexists").saveAsTable(name)
-        if checksum_of(spark.table(name)) != expected[label]:
-            raise LoadRefusedError(f"{label}: loaded rows differ from the cleaned table")
-    staged = {label: spark.table(f"{database}.{label}__staging_{load_id}") for label in LOAD_ORDER}
-    verify_load(spark, cleaned, staged, expected)
+    version = f"{database}_load_{uuid.uuid4().hex[:8]}"
+    loaded = load_tables(spark, cleaned, version)
     for label in LOAD_ORDER:
-        target = f"{database}.{label}"
-        if _table_exists(spark, target):
-            spark.sql(f"ALTER TABLE {target} RENAME TO {database}.{label}__replaced_{load_id}")
-        spark.sql(f"ALTER TABLE {database}.{label}__staging_{load_id} RENAME TO {target}")
-    loaded = {label: spark.table(f"{database}.{label}") for label in LOAD_ORDER}
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{label} AS SELECT * FROM {version}.{label}")
     return _union([loaded[label].agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(label).alias("table"), "rows") for label in LOAD_ORDER])
 
 
-def verify_load(spark: SparkSession, cleaned: Mapping[str, DataFrame],
-                loaded: Mapping[str, DataFrame],
-                expected: Mapping[str, dict]) -> list[tuple[str, int, bool]]:
+def verify_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame],
+                order_features: DataFrame | None = None) -> list[tuple[str, bool]]:
     """Fifteen checks: nine tables, the order-metrics view and five SQL report twins.
 
-    Tables are compared with the checksums taken of their sources before the
-    load; the view and the reports are compared value by value.
+    Tables are compared by checksum; the view and the reports value by value. All reports
+    read the same order features, which are written first unless they are given.
     """
-    results = []
-    for label in LOAD_ORDER:
-        found = checksum_of(loaded[label])
-        results.append((label, found["rows"], found == expected[label]))
+    expected, found = checksums(cleaned), checksums(loaded)
+    results = [(label, found[label] == expected[label]) for label in LOAD_ORDER]
     sql_metrics = sql_reports.run(spark, "order_metrics", orders=loaded["orders"],
                                   customers=loaded["customers"], order_items=loaded["order_items"],
                                   order_payments=loaded["order_payments"],
                                   order_reviews=loaded["order_reviews"])
-    frame_metrics = features.build_order_metrics(cleaned)
-    results.append(("order_metrics", sql_metrics.count(),
-                    frame_diff(sql_metrics, frame_metrics, ["order_id"]).isEmpty()))
-    orders = features.build_order_features(loaded, check=False)
-    enriched = reports.enriched_items(orders, loaded["order_items"], loaded["products"],
-                                      loaded["translation"])
-    twins = sql_reports.report_twins(orders, enriched, loaded["sellers"])
-    frames = {
-        "overview": reports.overview(orders),
-        "monthly_sales": reports.monthly_sales(orders),
-        "category_sales": reports.category_sales(enriched),
-        "seller_performance": reports.seller_performance(enriched, loaded["sellers"]),
-        "customer_cohorts": reports.customer_cohorts(orders),
+    compared = {"order_metrics": (sql_metrics, features.build_order_metrics(cleaned), ["order_id"])}
+    if order_features is None:
+        order_features = write_verified_parquet(features.build_order_features(loaded, check=False),
+                                                new_work_dir(spark, "load-check"))
+    enriched = write_verified_parquet(
+        reports.enriched_items(order_features, loaded["order_items"], loaded["products"], loaded["translation"]),
+        new_work_dir(spark, "load-check"))
+    twins = sql_reports.report_twins(order_features, enriched, loaded["sellers"])
+    compared |= {
+        "overview": (twins["overview"], reports.overview(order_features), []),
+        "monthly_sales": (twins["monthly_sales"], reports.monthly_sales(order_features), ["month"]),
+        "category_sales": (twins["category_sales"], reports.category_sales(enriched), ["category"]),
+        "seller_performance": (twins["seller_performance"],
+                               reports.seller_performance(enriched, loaded["sellers"]), ["seller_id"]),
+        "customer_cohorts": (twins["customer_cohorts"], reports.customer_cohorts(order_features),
+                             ["cohort_month", "month_offset"]),
     }
-    keys = {"overview": None, "monthly_sales": ["month"], "category_sales": ["category"],
-            "seller_performance": ["seller_id"], "customer_cohorts": ["cohort_month", "month_offset"]}
-    for name, frame in frames.items():
-        twin = twins[name].select(*frame.columns)
-        if keys[name] is None:
-            ok = frame_diff(twin.withColumn("_k", F.lit(1)), frame.withColumn("_k", F.lit(1)),
-                            ["_k"]).isEmpty()
-        else:
-            ok = frame_diff(twin, frame, keys[name]).isEmpty()
-        results.append((name, twin.count(), ok))
-    failed = [name for name, _rows, ok in results if not ok]
+
+    def same(name: str) -> tuple[str, bool]:
+        twin, frame, keys = compared[name]
+        if not keys:
+            twin, frame, keys = twin.withColumn("_k", F.lit(1)), frame.withColumn("_k", F.lit(1)), ["_k"]
+        return name, frame_diff(twin.select(*frame.columns), frame, keys).isEmpty()
+
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        results += pool.map(same, compared)
+    failed = [name for name, passed in results if not passed]
     if failed:
         raise LoadRefusedError(f"load verification failed: {failed}")
     return results
@@ -264,10 +270,10 @@ STAR_TABLES = ["dim_customer", "dim_geography", "dim_product", "dim_seller", "di
 
 
 def warehouse_refresh(spark: SparkSession, cleaned: Mapping[str, DataFrame], star_root: str,
-                      version: str, database: str | None = None) -> DataFrame:
+                      version: str) -> DataFrame:
     """Rebuild the star schema as a new version and publish it if nine exact checks pass."""
     version_dir = f"{star_root}/{version}"
-    staging = f"{version_dir}.staging"
+    staging = f"{version_dir}.staging-{uuid.uuid4().hex[:8]}"
     star = warehouse.build_star(cleaned, features.build_order_metrics(cleaned))
     written = write_all({name: star[name] for name in STAR_TABLES}, lambda name: f"{staging}/{name}")
     checks = write_verified_parquet(warehouse.warehouse_checks(written, cleaned),
@@ -278,8 +284,6 @@ def warehouse_refresh(spark: SparkSession, cleaned: Mapping[str, DataFrame], sta
         remove_own(spark, staging)
         raise
     move(spark, staging, version_dir)
-    if database:
-        publish_views(spark, database, {name: f"parquet.`{version_dir}/{name}`" for name in STAR_TABLES})
     return spark.read.parquet(f"{version_dir}/_checks")
 
 
@@ -298,62 +302,3 @@ def report_bundle(spark: SparkSession, order_features: DataFrame, tables: Mappin
                    .select(F.lit(name).alias("report"), "rows",
                            F.lit(f"{out_dir}/{name}").alias("path"))
                    for name in built])
-
-
-# -- the whole refresh -----------------------------------------------------------------
-
-def publish_views(spark: SparkSession, database: str, sources: Mapping[str, str]) -> None:
-    """Point the views of ``database`` to one run's tables, given as SQL relations."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, relation in sources.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {relation}")
-
-
-def gated_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str, database: str) -> DataFrame:
-    """Ingest, gate, clean, gate, build features, reconcile, load, warehouse, reports, publish.
-
-    A run is continued under its ``run_id``: finished stages are reused, an unfinished one
-    starts again in a new folder, and sources that changed since the first attempt stop it.
-    A published run is not redone. The cleaned tables are loaded into a database of the
-    run's own, ``<database>_run_<run_id>``. When every stage has passed, the views of
-    ``database`` are pointed to this run's cleaned, feature and star tables; until then
-    they show the last good run.
-    """
-    run_dir = f"{root}/runs/{run_id}"
-    summary_path = f"{run_dir}/_published"
-    if path_exists(spark, summary_path):
-        return spark.read.parquet(summary_path)
-    manifest = fingerprint_sources(spark, data_dir, run_dir)
-    attempt = uuid.uuid4().hex[:8]
-    stages = []
-
-    def stage(name: str, run: Callable[[str], DataFrame]) -> str:
-        """Run a stage unless an earlier attempt finished it; return the folder of its output."""
-        record = f"{run_dir}/_stages/{name}"
-        if not path_exists(spark, f"{record}/_SUCCESS"):
-            folder = f"{run_dir}/{name}-{attempt}"
-            started = time.perf_counter()
-            rows = run(folder).count()
-            spark.createDataFrame([(name, rows, round(time.perf_counter() - started, 3), folder)],
-                                  "stage string, rows bigint, seconds double, folder string"
-                                  ).write.mode("overwrite").parquet(record)
-        stages.append(spark.read.parquet(record))
-        return stages[-1].first().folder
-
-    raw = read_layer(spark, stage("ingest", lambda folder: raw_ingest(spark, data_dir, folder, manifest)) + "/raw")
-    stage("validate_raw", lambda folder: gate(spark, quality_rules.raw_gate_findings(raw), folder))
-    cleaned = read_layer(spark, stage("clean", lambda folder: cleaning_run(spark, raw, folder)) + "/cleaned")
-    stage("validate_clean", lambda folder: gate(spark, quality_rules.clean_gate_findings(cleaned), folder))
-    built = stage("transform", lambda folder: feature_build(spark, cleaned, folder)) + "/features"
-    loaded = f"{database}_run_{re.sub('[^0-9A-Za-z]', '_', run_id)}"
-    stage("load_database", lambda folder: database_load(spark, cleaned, loaded, replace=True))
-    star = stage("warehouse", lambda folder: warehouse_refresh(spark, cleaned, folder, "star")) + "/star"
-    order_features = spark.read.parquet(f"{built}/order_features")
-    stage("analytics", lambda folder: report_bundle(spark, order_features, cleaned, folder))
-    publish_views(spark, database, {
-        **{label: f"{loaded}.{label}" for label in LOAD_ORDER},
-        **{name: f"parquet.`{built}/{name}`" for name in FEATURE_TABLES},
-        **{name: f"parquet.`{star}/{name}`" for name in STAR_TABLES}})
-    summary = _union(stages).withColumn("run_id", F.lit(run_id)).withColumn("run_dir", F.lit(run_dir))
-    summary.drop("folder").coalesce(1).write.mode("errorifexists").parquet(summary_path)
-    return spark.read.parquet(summary_path)

@@ -16,6 +16,7 @@ from emporium.operators.diff import frame_diff as diff_frames
 from emporium.operators.quality import require_quality
 from emporium.plans import (cleaning, diagnostics, features, models, quality_rules, reconcile,
                             refresh, reports, sql_reports, warehouse)
+from emporium.plans import gated_refresh as gated
 from emporium.session import new_work_dir
 from emporium.sources.tables import read_event_messages, read_raw_tables, table_path
 from emporium.streaming import events as stream_events
@@ -593,9 +594,8 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole gated batch refresh for one new run; rows per stage."""
-    return refresh.gated_refresh(spark, data_dir, new_work_dir(spark, "refresh"), run_id=uuid.uuid4().hex[:12],
-                                 database=f"emporium_refresh_{uuid.uuid4().hex[:8]}")
+    """The whole gated batch refresh for one new run; its stages with their tables and seconds."""
+    return gated.gated_refresh(spark, data_dir, new_work_dir(spark, "refresh"), run_id="refresh")
 
 
 def event_replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
