@@ -32,8 +32,8 @@ UNITS = ("percent", "mm", "cm", "m", "km", "inch", "inches", "feet", "ft", "yard
          "days", "weeks", "months", "years", "dollars", "euros", "cents", "mph", "kmh", "degrees", "meters", "metres",
          "kilometers", "kilometres", "grams", "kilograms")
 UNIT_PATTERN = rf"(?<=[0-9]|[0-9]\s)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])"
-#: A capital letter at the beginning of a sentence says nothing.
-NAME_PATTERN = r"[A-Z](?<=[^.!?:\"\s]\s[A-Z])[\p{L}'-]*"
+#: Any capitalised word: one that begins a sentence may be a name, and if it is not, it is the same in a copy.
+NAME_PATTERN = r"(?<![\p{L}\p{N}])[A-Z][\p{L}'-]*"
 NUMBER_PATTERN = r"[0-9]+(?:[.,:/][0-9]+)*"
 #: Control characters around a slot's value; which of them are next to each other tells its type.
 SLOT = "\x01$1\x02$2\x03$3\x04"
@@ -88,11 +88,16 @@ def _judge_copy(places: Column, begin: Column, item_words: Column, words: Column
         own = F.filter(windows, lambda x: (F.size(x["pairs"]) > 0) & F.forall(
             x["pairs"], lambda pair: pair["item"] == pair["text"]))
         pairs = F.array_distinct(F.flatten(F.transform(windows, lambda x: x["pairs"])))
-        return bound(pairs, lambda known: bound(
-            F.when(F.size(F.array_distinct(F.transform(known, lambda pair: pair["item"]))) == F.size(known), windows)
-            .otherwise(own), lambda counted: F.struct(
-                F.size(counted).alias("found"), has_passage(counted).alias("passage"),
-                F.size(F.filter(known, lambda pair: pair["item"] != pair["text"])).alias("changed"))))
+        def result(known: Column) -> Column:
+            # A value that became several others counts against the copy, as far as its windows changed at all.
+            values = F.size(F.array_distinct(F.transform(known, lambda pair: pair["item"])))
+            kept = F.when(F.size(known) > 0, F.floor(F.size(windows) * values / F.size(known))).otherwise(F.size(windows))
+            return F.struct(
+                F.greatest(kept.cast("int"), F.size(own)).alias("found"),
+                has_passage(F.when(values == F.size(known), windows).otherwise(own)).alias("passage"),
+                F.size(F.filter(known, lambda pair: pair["item"] != pair["text"])).alias("changed"))
+
+        return bound(pairs, result)
 
     return bound(valued, judge)
 
@@ -169,6 +174,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """The rows whose own text holds no benchmark item, whatever other rows of the same id or without one hold."""
     leaks = _leaking_copies(docs, items, id_column, text_column, item_column, item_text_column).select(
-        F.col("id").alias("_leaked"), F.col("text_key").alias("_leaked_key")).distinct()
-    return docs.join(leaks, F.col(id_column).eqNullSafe(F.col("_leaked"))
-                     & (F.xxhash64(text_column) == F.col("_leaked_key")), "left_anti")
+        F.col("id").alias("leaked"), F.col("text_key").alias("leaked_key")).distinct()
+    # Columns are taken from their tables, so that those of the documents may have any name.
+    return docs.join(leaks, docs[id_column].eqNullSafe(leaks["leaked"])
+                     & (F.xxhash64(docs[text_column]) == leaks["leaked_key"]), "left_anti")

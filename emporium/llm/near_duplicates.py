@@ -234,7 +234,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     rows = groups.groupBy("_id", "_key", "component").agg(F.count(F.lit(1)).alias("_copies"))
     chosen = rows.groupBy("component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key", "_copies")).alias("_row"))
     chosen = chosen.select("_row._id", "_row._key", "_row._copies")
-    key = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
-    kept = docs.join(chosen, F.col(id_column).eqNullSafe(F.col("_id")) & (key == F.col("_key")))
+    # The row travels in one column, so that its own columns may have any name.
+    packed = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), F.col(id_column).alias("id"),
+                         F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("key"))
+    kept = packed.join(chosen, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")))
     repeated = kept.where("_copies > 1").dropDuplicates(["_id", "_key"])
-    return kept.where("_copies = 1").unionByName(repeated).select(*docs.columns)
+    return kept.where("_copies = 1").unionByName(repeated).select("row.*")

@@ -129,11 +129,29 @@ def test_benchmark_items_are_found_with_other_parameters(spark, docs, empty):
     text = "Intro words here. A train leaves the old station at {} km per hour and meets {} after it has gone {} km in all today"
     texts = spark.createDataFrame([(1, text.format(55, "Bob", 55)), (2, text.format(55, "Bob", 70)), (3, LONG), (4, None)],
                                   "doc_id long, text string")
-    rows = decontamination.find_leaks(texts, items).collect()
-    assert [(row.doc_id, row.item_id, row.changed_slots) for row in rows] == [(1, 1, 2)]
+    rows = decontamination.find_leaks(texts, items).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.item_id, row.changed_slots) for row in rows] == [(1, 1, 2), (2, 1, 3)]
+    assert rows[0].share == 1.0 > rows[1].share  # one value became two others
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_new_names_at_the_start_and_equal_values_that_part_hide_no_item(spark):
+    items = spark.createDataFrame([
+        (1, "Natalia sold clips to 48 friends in April and then she sold half as many clips in May"),
+        (2, "A shop packs 12 red pens and 12 blue pens into every box that it sends out")], "item_id long, text string")
+    texts = [(1, "Maria sold clips to 36 friends in June and then she sold half as many clips in July"),
+             (2, "Note. A shop packs 14 red pens and 17 blue pens into every box that it sends out"),
+             (3, "A shop sold 12 red boxes in May and then she packs half of the pens into April")]
+    docs = spark.createDataFrame([(*text, 1, 2) for text in texts], "doc_id long, text string, leaked int, _leaked int")
+    assert sorted((row.doc_id, row.item_id) for row in decontamination.find_leaks(docs, items).collect()) == [(1, 1), (2, 2)]
+    assert [row.doc_id for row in decontamination.drop_leaks(docs, items).collect()] == [3]
+
+
+def test_near_duplicates_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, LONG, 3, "k", 1) for i in (2, 1)], "doc_id long, text string, _id int, key string, row int")
+    assert [tuple(row) for row in near_duplicates.drop_near_duplicates(docs).collect()] == [(1, LONG, 3, "k", 1)]
+
+
 def test_random_keys_of_smaller_alphabets_and_short_ones_are_found(spark):
     # Made-up keys.
     draw = Random(5)
