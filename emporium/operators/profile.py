@@ -1,8 +1,8 @@
 """Generic profiling operators: column profiles, histograms, frequency tables, crosstabs.
 
-Each works on any table and returns a small DataFrame. A table profile is a
-single aggregate per table (distinct counts share one expand-and-combine
-pass) followed by an unpivot; nothing is collected.
+Each works on any table and returns a small DataFrame. A table profile is one
+aggregate per table (distinct counts share one expand-and-combine pass) and one
+selection of the medians of all its columns; nothing is collected.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from emporium.operators.stats import group_quantiles
+
 PROFILE_COLUMNS = ["table", "column", "data_type", "row_count", "null_count", "distinct_count",
                    "duplicate_rows", "mean", "stddev", "min", "median", "max"]
 
@@ -21,7 +23,7 @@ def table_profile(df: DataFrame, table: str, approx: bool = False) -> DataFrame:
     """One row per column: type, nulls, distinct values, duplicate rows and numeric statistics.
 
     Exact by default: distinct counts and an interpolated median over all
-    values. ``approx`` swaps in HyperLogLog++ distinct counts (2% relative
+    values. ``approx`` swaps in HyperLogLog++ distinct counts (1% relative
     error) and a bounded-memory quantile sketch for the median; means, sums
     and standard deviations stay exact.
     """
@@ -30,14 +32,12 @@ def table_profile(df: DataFrame, table: str, approx: bool = False) -> DataFrame:
     for i, c in enumerate(df.columns):
         col = F.col(c)
         aggs.append(F.count_if(col.isNull()).alias(f"_null{i}"))
-        aggs.append((F.approx_count_distinct(col, 0.02) if approx else F.count_distinct(col))
+        aggs.append((F.approx_count_distinct(col, 0.01) if approx else F.count_distinct(col))
                     .alias(f"_dist{i}"))
         if c in numeric:
             v = col.cast("double")
             aggs += [F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_sd{i}"),
-                     F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}"),
-                     (F.percentile_approx(v, 0.5, 10000) if approx else F.median(v)).cast("double")
-                     .alias(f"_med{i}")]
+                     F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
     stats = df.agg(*aggs)
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     duplicate_rows = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).scalar()
@@ -50,13 +50,24 @@ def table_profile(df: DataFrame, table: str, approx: bool = False) -> DataFrame:
         F.col(f"_null{i}").cast("long").alias("null_count"),
         F.col(f"_dist{i}").cast("long").alias("distinct_count"),
         num("_mean", i, c).alias("mean"), num("_sd", i, c).alias("stddev"),
-        num("_min", i, c).alias("min"), num("_med", i, c).alias("median"),
+        num("_min", i, c).alias("min"),
         num("_max", i, c).alias("max")) for i, c in enumerate(df.columns)])
-    return (stats.select(F.col("_rows").alias("row_count"), F.explode(entries).alias("_e"))
-            .select(F.lit(table).alias("table"), "_e.column", "_e.data_type", "row_count",
-                    "_e.null_count", "_e.distinct_count",
-                    duplicate_rows.cast("long").alias("duplicate_rows"),
-                    "_e.mean", "_e.stddev", "_e.min", "_e.median", "_e.max"))
+    found = stats.select(F.col("_rows").alias("row_count"), F.explode(entries).alias("_e")).select("row_count", "_e.*")
+    return (found.join(_medians(df, sorted(numeric), approx), "column", "left")
+            .select(F.lit(table).alias("table"), "column", "data_type", "row_count", "null_count", "distinct_count",
+                    duplicate_rows.cast("long").alias("duplicate_rows"), "mean", "stddev", "min", "median", "max"))
+
+
+def _medians(df: DataFrame, columns: Sequence[str], approx: bool) -> DataFrame:
+    """The median of each column (``column``, ``median``), found for all columns at once."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column string, median double")
+    values = df.select(F.inline(F.array(*(F.struct(
+        F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns))))
+    if approx:
+        return values.groupBy("column").agg(F.percentile_approx("value", 0.5, 10000).alias("median"))
+    return group_quantiles(values, ["column"], "value", [0.5], "found", few_groups=True).select(
+        "column", F.col("found")[0].alias("median"))
 
 
 def histogram(values: DataFrame, column: str, bins: int = 50) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import (DecimalType, FractionalType, IntegralType, String
 
 from emporium.functions.text import fold_text
 from emporium.functions.times import lenient_timestamp
+from emporium.operators.stats import group_quantiles
 from emporium.schemas import FINDING_SCHEMA
 
 
@@ -252,12 +253,11 @@ def categorical(df: DataFrame, table: str, column: str,
 
 def quartile_fences(df: DataFrame, column: str, factor: float, approx: bool) -> DataFrame:
     """One row: Q1, Q3 and the two fences over the non-null values of ``column``."""
-    values = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("v"))
+    values = df.where(F.col(column).isNotNull()).select(F.lit(column).alias("_column"), F.col(column).cast("double").alias("v"))
     if approx:
-        q = F.percentile_approx("v", [0.25, 0.75], 10000)
+        quart = values.agg(F.percentile_approx("v", [0.25, 0.75], 10000).alias("_q"))
     else:
-        q = F.percentile("v", F.array(F.lit(0.25), F.lit(0.75)))
-    quart = values.agg(q.alias("_q"))
+        quart = group_quantiles(values, ["_column"], "v", [0.25, 0.75], "_q", few_groups=True)
     iqr = F.col("_q")[1] - F.col("_q")[0]
     return quart.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
                         (F.col("_q")[0] - F.lit(factor) * iqr).alias("lower"),

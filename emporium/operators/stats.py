@@ -12,82 +12,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def holds(position: str, start: str, end: str) -> F.Column:
-    """True when a 0-based position falls in the half-open range [start, end)."""
-    return (F.col(position) >= F.col(start)) & (F.col(position) < F.col(end))
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float],
+                    alias: str, ranges: int = 64, few_groups: bool = False) -> DataFrame:
+    """Exact quantiles of ``value`` per group, as an array: interpolated at ``p * (n - 1)``.
 
-
-def _median_from_positions(ranked: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    v = F.col(value)
-    holds_lo = holds("_lo", "_start", "_end")
-    holds_hi = holds("_hi", "_start", "_end")
-    middle = ranked.where(holds_lo | holds_hi).groupBy(*keys).agg(
-        F.max(F.when(holds_lo, v)).alias("_a"),
-        F.max(F.when(holds_hi, v)).alias("_b_value"))
-    return middle.select(*keys, ((F.col("_a") + F.col("_b_value")) / 2).alias(alias))
-
-
-def _median_in_one_window(counted: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (counted
-              .withColumn("_end", F.sum("_n").over(running))
-              .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys)))
-              .withColumn("_start", F.col("_end") - F.col("_n"))
-              .withColumn("_lo", F.floor((F.col("_total") - 1) / 2))
-              .withColumn("_hi", F.floor(F.col("_total") / 2)))
-    return _median_from_positions(ranked, keys, value, alias)
-
-
-def group_median(df: DataFrame, keys: Sequence[str], value: str, alias: str,
-                 buckets: int = 64, split_above: int = 2_000_000) -> DataFrame:
-    """Median of ``value`` per group: the mean of the two middle values for an even count.
-
-    Null values are ignored; groups with no value are absent. The result is
-    exact either way. Values are first counted per (group, value). When no
-    group has more than ``split_above`` rows (one small aggregate decides),
-    each group's distinct values are ranked in one window partition. Above
-    that, a hot group is not sorted in one task: each group's distinct values
-    are cut into ``buckets`` ranges at approximate quantiles (a bounded-memory
-    sketch), per-bucket counts locate the one or two buckets holding the
-    middle positions, and only those buckets are sorted, each in its own
-    window partition.
+    Null values are ignored; groups with no value are absent. The method is the same at
+    every size. Values are first counted per (group, value). A bounded-memory sketch of
+    those cuts each group into ``ranges``, and the ranges' counts tell which of them hold
+    the wanted positions. Only these are sorted, each in its own window partition.
+    ``few_groups`` says that the groups are known to be few, such as the columns of a table;
+    what is found for each of them is then sent to all tasks.
     """
     keys = list(keys)
-    v = F.col(value)
-    known = df.where(v.isNotNull())
-    counted = known.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    largest = known.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= split_above:
-        return _median_in_one_window(counted, keys, value, alias)
-    probabilities = [i / buckets for i in range(1, buckets)]
-    edges = counted.groupBy(*keys).agg(
-        F.percentile_approx(value, probabilities, 10 * buckets).alias("_edges"))
-    bucketed = (counted.join(edges, keys)
-                .withColumn("_b", F.size(F.filter("_edges", lambda e: e < v)))
-                .drop("_edges"))
-    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
-    in_order = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    small = F.broadcast if few_groups else (lambda table: table)
+    counted = (df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    edges = counted.groupBy(*keys).agg(F.percentile_approx(
+        "_v", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("_edges"))
+    ranged = counted.join(small(edges), keys).select(
+        *keys, "_v", "_n", F.size(F.filter("_edges", lambda edge: edge < F.col("_v"))).alias("_range"))
     whole = Window.partitionBy(*keys)
-    located = (per_bucket
-               .withColumn("_bend", F.sum("_bn").over(in_order))
-               .withColumn("_total", F.sum("_bn").over(whole))
-               .withColumn("_bstart", F.col("_bend") - F.col("_bn"))
-               .withColumn("_lo", F.floor((F.col("_total") - 1) / 2))
-               .withColumn("_hi", F.floor(F.col("_total") / 2)))
-    targets = (located.where(holds("_lo", "_bstart", "_bend") | holds("_hi", "_bstart", "_bend"))
-               .select(*keys, "_b", "_bstart", "_lo", "_hi"))
-    running = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (bucketed.join(targets, [*keys, "_b"])
-              .withColumn("_end", F.col("_bstart") + F.sum("_n").over(running))
-              .withColumn("_start", F.col("_end") - F.col("_n")))
-    return _median_from_positions(ranked, keys, value, alias)
+    in_order = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Each wanted position, and the values on both sides of it, as 0-based ranks.
+    ranks = F.array_distinct(F.flatten(F.array(*(F.array(F.floor(p * (F.col("_total") - 1)), F.ceil(
+        p * (F.col("_total") - 1))) for p in probabilities))))
+    located = (ranged.groupBy(*keys, "_range").agg(F.sum("_n").alias("_in_range"))
+               .withColumn("_end", F.sum("_in_range").over(in_order)).withColumn("_total", F.sum("_in_range").over(whole))
+               .withColumn("_before", F.col("_end") - F.col("_in_range"))
+               .withColumn("_ranks", F.filter(ranks, lambda rank: (rank >= F.col("_before")) & (rank < F.col("_end"))))
+               .where(F.size("_ranks") > 0).select(*keys, "_range", "_before", "_total", "_ranks"))
+    running = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = (ranged.join(small(located), [*keys, "_range"])
+              .withColumn("_end", F.col("_before") + F.sum("_n").over(running))
+              .select(*keys, "_total", "_v", F.explode(F.filter("_ranks", lambda rank: (
+                  rank >= F.col("_end") - F.col("_n")) & (rank < F.col("_end")))).alias("_rank")))
+    at = values.groupBy(*keys).agg(F.max("_total").alias("_total"), F.map_from_entries(
+        F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+
+    def between(p: float) -> Column:
+        position = p * (F.col("_total") - 1)
+        low, high = F.floor(position), F.ceil(position)
+        return F.when(low == high, F.col("_at")[low]).otherwise(
+            F.col("_at")[low] * (high - position) + F.col("_at")[high] * (position - low))
+
+    return at.select(*keys, F.array(*(between(p) for p in probabilities)).alias(alias))
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, alias: str, ranges: int = 64) -> DataFrame:
+    """Median of ``value`` per group: the mean of the two middle values for an even count."""
+    found = group_quantiles(df, keys, value, [0.5], "_median", ranges)
+    return found.select(*keys, F.col("_median")[0].alias(alias))
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:

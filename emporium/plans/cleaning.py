@@ -162,12 +162,13 @@ def clean_geolocation(df: DataFrame) -> DataFrame:
             .where(F.col("geolocation_lat").between(*LAT_RANGE)
                    & F.col("geolocation_lng").between(*LNG_RANGE)))
     key = ["geolocation_zip_code_prefix"]
-    lat = group_median(base, key, "geolocation_lat", "geolocation_lat")
-    lng = group_median(base, key, "geolocation_lng", "geolocation_lng")
+    axes = base.select(*key, F.inline(F.array(*(F.struct(F.lit(c).alias("axis"), F.col(c).alias("value"))
+                                                for c in ["geolocation_lat", "geolocation_lng"]))))
+    middle = group_median(axes, [*key, "axis"], "value", "value").groupBy(*key).agg(*(
+        F.max(F.when(F.col("axis") == c, F.col("value"))).alias(c) for c in ["geolocation_lat", "geolocation_lng"]))
     city = group_mode(base, key, "geolocation_city", "geolocation_city")
     state = group_mode(base, key, "geolocation_state", "geolocation_state")
-    return (lat.join(lng, key, "inner")
-            .join(city, key, "left")
+    return (middle.join(city, key, "left")
             .join(state, key, "left")
             .select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
                     "geolocation_city", "geolocation_state"))

@@ -89,7 +89,7 @@ def _load_database(run: Run, folder: str) -> Written:
     """Load the cleaned tables and the star schema into a new database, which only a publication makes current."""
     spark, cleaned = run.spark, run.layers["cleaned"]
     database = f"refresh_{hashlib.sha256(run.folder.encode()).hexdigest()[:16]}_{run.attempt}"
-    loaded = load_tables(spark, cleaned, database, run.layers["features"]["orders"])
+    loaded = load_tables(spark, cleaned, database, run.layers["features"]["orders"], run.layers["raw"])
 
     def save(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.money import nan_to_null
 from emporium.operators import quality as dq
 from emporium.schemas import ORDER_STATUSES, PAYMENT_TYPES, RAW_REQUIRED
 from emporium.sources.tables import MissingInputError
@@ -327,10 +328,11 @@ MONEY_COLUMNS = [("order_items", "price"), ("order_items", "freight_value"),
                  ("order_payments", "payment_value")]
 
 
-def constraint_violations(cleaned: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_violations(cleaned: Mapping[str, DataFrame], raw: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row (table, column, kind, count) per violated load constraint.
 
-    A null passes every check except ``not_null`` and ``primary_key``.
+    A null passes every check except ``not_null`` and ``primary_key``. Cleaned amounts are
+    whole cents; whether their sources were is seen in the ``raw`` tables, where given.
     """
     spark = _spark(cleaned)
     rules: list[tuple[str, dq.RowRule]] = []
@@ -349,13 +351,15 @@ def constraint_violations(cleaned: Mapping[str, DataFrame]) -> DataFrame:
         rule(label, column, "zip_format", ~F.col(column).cast("string").rlike("^[0-9]{5}$"))
     for label, column in MONEY_COLUMNS:
         rule(label, column, "non_negative", F.col(column) < 0)
-        rule(label, column, "cents", F.col(column).cast("decimal(38,10)")
-             != F.round(F.col(column).cast("decimal(38,10)"), 2))
     rule("order_items", "order_item_id", "positive", F.col("order_item_id") <= 0)
     rule("order_payments", "payment_sequential", "positive", F.col("payment_sequential") <= 0)
     rule("order_reviews", "review_score", "score_range",
          (F.col("review_score") < 1) | (F.col("review_score") > 5))
     frames = [_fused(cleaned, rules)]
+    if raw:
+        exact = {column: nan_to_null(column).try_cast("decimal(38,10)") for _, column in MONEY_COLUMNS}
+        frames.append(_fused(raw, [(label, dq.RowRule("cents", column, "error", exact[column] != F.round(
+            exact[column], 2), "cents")) for label, column in MONEY_COLUMNS]))
     for label, key in CONSTRAINT_KEYS.items():
         found = dq.unique_values(cleaned[label], label, key)
         frames.append(dq.shape_findings(

@@ -174,13 +174,14 @@ def checksums(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
 
 
 def load_tables(spark: SparkSession, cleaned: Mapping[str, DataFrame], database: str,
-                order_features: DataFrame | None = None) -> dict[str, DataFrame]:
+                order_features: DataFrame | None = None, raw: Mapping[str, DataFrame] | None = None
+                ) -> dict[str, DataFrame]:
     """Load the nine cleaned tables into the new catalog database ``database`` and verify them.
 
-    The load constraints must hold first. ``order_features`` of the same cleaned tables,
+    The load constraints must hold first, that of whole cents for the ``raw`` amounts. ``order_features`` of the same cleaned tables,
     if written already, save building them again.
     """
-    violations = quality_rules.constraint_violations(cleaned).collect()
+    violations = quality_rules.constraint_violations(cleaned, raw).collect()
     if violations:
         raise LoadRefusedError("load constraints violated: " + "; ".join(
             f"{r['table']}.{r['column']} {r['kind']} ({r['count']})" for r in violations))
@@ -197,7 +198,7 @@ def load_tables(spark: SparkSession, cleaned: Mapping[str, DataFrame], database:
 
 
 def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], database: str,
-                  replace: bool = False) -> DataFrame:
+                  replace: bool = False, raw: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Load the nine cleaned tables under their names in ``database``, once they are verified.
 
     Every load goes to a database of its own, ``<database>_load_<id>``. When all fifteen
@@ -211,7 +212,7 @@ def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], databas
     if populated and not replace:
         raise LoadRefusedError(f"targets already populated: {populated}")
     version = f"{database}_load_{uuid.uuid4().hex[:8]}"
-    loaded = load_tables(spark, cleaned, version)
+    loaded = load_tables(spark, cleaned, version, raw=raw)
     for label in LOAD_ORDER:
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{label} AS SELECT * FROM {version}.{label}")
     return _union([loaded[label].agg(F.count(F.lit(1)).alias("rows"))

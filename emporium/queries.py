@@ -301,7 +301,8 @@ def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the load constraints of the cleaned tables."""
-    return quality_rules.constraint_violations(_clean(spark, data_dir, list(cleaning.CLEANERS)))
+    return quality_rules.constraint_violations(_clean(spark, data_dir, list(cleaning.CLEANERS)),
+                                               read_raw_tables(spark, data_dir))
 
 
 # -- SQL reports --------------------------------------------------------------
@@ -577,7 +578,8 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned tables into a fresh catalog database, verified; rows per table."""
     cleaned = _clean(spark, data_dir, list(cleaning.CLEANERS))
-    return refresh.database_load(spark, cleaned, f"emporium_load_{uuid.uuid4().hex[:8]}")
+    return refresh.database_load(spark, cleaned, f"emporium_load_{uuid.uuid4().hex[:8]}",
+                                 raw=read_raw_tables(spark, data_dir))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,3 +210,12 @@ def test_constraint_kinds_on_a_broken_variant(spark):
     assert found[("order_items", "order_item_id", "positive")] == 1
     assert found[("order_reviews", "review_score", "score_range")] == 2
     assert found[("order_payments", "order_id", "foreign_key")] == 1
+
+
+def test_amounts_beyond_whole_cents_are_reported(spark):
+    # Made-up prices: half a cent, a missing one and one that doubles cannot state exactly.
+    raw = raw_tables(spark)
+    raw["order_items"] = raw["order_items"].withColumn("price", F.when(F.col("order_item_id") == 2, F.lit(10.005)).when(
+        F.col("order_id") == "o2", F.lit(float("nan"))).otherwise(F.lit(0.07)))
+    found = quality_rules.constraint_violations(cleaning.clean_tables(raw), raw).collect()
+    assert [(r.table, r.column, r.kind) for r in found] == [("order_items", "price", "cents")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium.operators.diff import frame_diff
 from emporium.operators.keys import dense_keys
 from emporium.operators.profile import histogram, null_crosstab, table_profile
-from emporium.operators.stats import group_median, group_mode
+from emporium.operators.stats import group_median, group_mode, group_quantiles
 
 
 def test_dense_keys_equal_a_global_row_number(spark):
@@ -34,7 +35,7 @@ def test_group_median_and_mode_match_python(spark):
     rows += [(9, None, None)]
     df = spark.createDataFrame(rows, "g int, v double, s string")
     medians = {r.g: r.m for r in group_median(df, ["g"], "v", "m").collect()}
-    split = {r.g: r.m for r in group_median(df, ["g"], "v", "m", buckets=4, split_above=0).collect()}
+    split = {r.g: r.m for r in group_median(df, ["g"], "v", "m", ranges=4).collect()}
     assert split == medians
     modes = {r.g: r.s for r in group_mode(df, ["g"], "s", "s").collect()}
     for g in range(6):
@@ -47,6 +48,18 @@ def test_group_median_and_mode_match_python(spark):
     assert 9 not in medians and 9 not in modes
 
 
+def test_group_quantiles_match_numpy(spark):
+    rng = random.Random(6)
+    rows = [(g, rng.choice([rng.gauss(0, 9), 1.5, -2.0])) for g, n in enumerate([1, 2, 3, 400, 1501]) for _ in range(n)]
+    wanted = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    frame = spark.createDataFrame([*rows, (7, None)], "g int, v double")
+    for few_groups in (False, True):
+        found = {r.g: r.q for r in group_quantiles(frame, ["g"], "v", wanted, "q", few_groups=few_groups).collect()}
+        assert sorted(found) == [0, 1, 2, 3, 4]
+        for g, quantiles in found.items():
+            assert quantiles == pytest.approx(np.quantile([v for h, v in rows if h == g], wanted).tolist())
+
+
 def test_frame_diff_reports_values_nulls_and_missing_keys(spark):
     expected = spark.createDataFrame([("a", 1.0, "x"), ("b", None, "y"), ("c", 3.0, "z")],
                                      "id string, v double, s string")
