@@ -204,8 +204,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    segments = stored(rows.select("key", "text").mapInArrow(
-        _list_segments, "key bigint, start int, passages int, place int, anchor bigint, segment bigint"), "segments")
+    # Listed twice, once to count anchors: that costs less than keeping the segments, most of which are unique.
+    segments = rows.select("key", "text").mapInArrow(
+        _list_segments, "key bigint, start int, passages int, place int, anchor bigint, segment bigint")
     repeated = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     shared = stored(segments.join(repeated, "anchor"), "shared-segments")
     kinds = stored(shared.groupBy("anchor", "segment").agg(
