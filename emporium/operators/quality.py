@@ -231,8 +231,10 @@ def categorical(df: DataFrame, table: str, column: str,
     frames = []
     if allowed is not None:
         bad = counts.where(~F.col("spelling").isin(list(allowed)))
-        invalid = bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("count"),
-                          F.slice(F.sort_array(F.collect_list("spelling")), 1, 5).alias("_ex"))
+        # Each task keeps its five first spellings only.
+        examples = (bad.select("spelling").orderBy("spelling").limit(5)
+                    .agg(F.sort_array(F.collect_list("spelling"))).scalar())
+        invalid = bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("count")).withColumn("_ex", examples)
         frames.append(shape_findings(invalid.withColumn("_rows", rows).where(F.col("count") > 0).select(
             F.lit(table).alias("table"), F.lit("invalid_category").alias("check"),
             F.lit(column).alias("column"), "count",

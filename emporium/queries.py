@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import profile
 from emporium.operators.diff import frame_diff as diff_frames
 from emporium.operators.quality import require_quality
-from emporium.plans import (cleaning, diagnostics, features, models, quality_rules, reconcile,
+from emporium.plans import (address_history, cleaning, diagnostics, features, models, quality_rules, reconcile,
                             refresh, reports, sql_reports, warehouse)
 from emporium.plans import gated_refresh as gated
 from emporium.session import new_work_dir
 from emporium.sources.tables import read_event_messages, read_raw_tables, table_path
 from emporium.streaming import events as stream_events
 from emporium.streaming import ingest as stream_ingest
+from emporium.streaming import tracking
+from emporium.streaming.compare import reconcile_events
 
 FEATURE_INPUTS = ["orders", "customers", "order_items", "order_payments", "order_reviews",
                   "products", "translation"]
@@ -348,6 +350,12 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dim_customer(_clean(spark, data_dir, ["customers"])["customers"])
 
 
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successive delivery ZIPs of each person, with the period in which each was valid."""
+    t = _clean(spark, data_dir, ["orders", "customers"])
+    return address_history.customer_address_history(t["orders"], t["customers"])
+
+
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ZIP prefix seen in geolocation, customers or sellers, covered or not."""
     t = _clean(spark, data_dir, ["geolocation", "customers", "sellers"])
@@ -434,6 +442,19 @@ def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_ingest.event_counts(stream_ingest.read_store(spark, _ingest(spark, data_dir)))
 
 
+def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that the batch tables imply against those that the stream stored, by event type."""
+    stored = stream_ingest.read_store(spark, _ingest(spark, data_dir))
+    return reconcile_events(order_event_log(spark, data_dir), stored)
+
+
+def order_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of every order after streaming the whole message log."""
+    root = new_work_dir(spark, "order-tracking")
+    tracking.track_orders(spark, table_path(data_dir, "order_event_messages"), root)
+    return tracking.tracked_orders(spark, root)
+
+
 # -- profiling and diagnostics ------------------------------------------------------
 
 def _profile(spark: SparkSession, data_dir: str, labels, approx: bool) -> DataFrame:
