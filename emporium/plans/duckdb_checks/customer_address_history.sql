@@ -10,10 +10,9 @@ WITH sent AS (
     FROM sent
 ), periods AS (
     SELECT customer_unique_id, zip AS customer_zip_code_prefix, min(bought) AS valid_from, min((bought, order_id)) AS opened,
-           arg_max(customer_city, (bought, order_id)) AS customer_city,
-           arg_max(customer_state, (bought, order_id)) AS customer_state, count(*) AS order_count
+           arg_max({'city': customer_city, 'state': customer_state}, (bought, order_id)) AS place, count(*) AS order_count
     FROM islands GROUP BY customer_unique_id, zip, island
 )
-SELECT customer_unique_id, row_number() OVER person AS version, customer_zip_code_prefix, customer_city, customer_state,
-       valid_from, lead(valid_from) OVER person AS valid_to, lead(valid_from) OVER person IS NULL AS is_current, order_count
+SELECT customer_unique_id, row_number() OVER person AS version, customer_zip_code_prefix,
+       place.city AS customer_city, place.state AS customer_state, valid_from, lead(valid_from) OVER person AS valid_to, lead(valid_from) OVER person IS NULL AS is_current, order_count
 FROM periods WINDOW person AS (PARTITION BY customer_unique_id ORDER BY opened)
