@@ -25,6 +25,7 @@ from emporium.llm.textbatches import text_slices
 #: Id 0 ends each document.
 END = 0
 WRITE_OPTIONS = {
+    "maxRecordsPerFile": "0",  # one file for each task, since ``first`` counts from the start of a task
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.block.size": str(64 << 20),
