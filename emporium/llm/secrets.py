@@ -21,11 +21,12 @@ Everything is a DataFrame expression; no text leaves the JVM.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.expressions import bound, computed
+from emporium.llm.expressions import bound, computed, running
 from emporium.session import new_work_dir
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -66,20 +67,39 @@ def find_spans(text: Column, pattern: str) -> Column:
     The pieces between the matches and the matches themselves are as long as the
     text, so their running lengths are the positions.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
+    pieces = F.filter(F.zip_with(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+        lambda match, before: F.struct(match.alias("match"), (F.length(before) + F.length(match)).alias("size"))),
+        lambda piece: piece["match"].isNotNull())
+
+    def placed(pieces: Column) -> Column:
+        ends = running(F.transform(pieces, lambda piece: piece["size"]), lambda a, b: a + b)
+        return F.zip_with(pieces, ends, lambda piece, end: F.struct(
+            (end - F.length(piece["match"])).alias("start"), end.alias("end"), piece["match"].alias("text")))
+
     none = F.array().cast("array<struct<start:int,end:int,text:string>>")
-    placed = F.aggregate(
-        F.zip_with(found, between, lambda match, before: F.struct(match.alias("match"), before.alias("before"))),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda state, pair: F.when(pair["match"].isNull(), state).otherwise(F.struct(
-            (state["at"] + F.length(pair["before"]) + F.length(pair["match"])).alias("at"),
-            F.array_append(state["spans"], F.struct(
-                (state["at"] + F.length(pair["before"])).alias("start"),
-                (state["at"] + F.length(pair["before"]) + F.length(pair["match"])).alias("end"),
-                pair["match"].alias("text"))).alias("spans"))),
-        lambda state: state["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    return F.when(text.rlike(pattern), bound(pieces, placed)).otherwise(none)
+
+
+def without_overlaps(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` (start, end, text; apart from each other) that overlap none of ``others`` (start, end).
+
+    Both are put in one order, in which the others that begin before a span ends precede
+    it. The span is free if none of them reaches beyond its start.
+    """
+    def mark(at: str, other: bool) -> Callable[[Column], Column]:
+        return lambda x: F.struct(x[at].alias("at"), F.lit(other).alias("other"), x["start"].alias("start"),
+                                  x["end"].alias("end"), (F.lit("") if other else x["text"]).alias("text"))
+
+    def free(marks: Column) -> Column:
+        reach = running(F.transform(marks, lambda x: F.when(x["other"], x["end"]).otherwise(0)), F.greatest)
+        judged = F.zip_with(marks, reach, lambda x, reached: F.struct(
+            x["start"].alias("start"), x["end"].alias("end"), x["text"].alias("text"),
+            (~x["other"] & (reached <= x["start"])).alias("free")))
+        return F.transform(F.filter(judged, lambda x: x["free"]), lambda x: F.struct(x["start"], x["end"], x["text"]))
+
+    marks = F.array_sort(F.concat(F.transform(spans, mark("end", False)), F.transform(others, mark("start", True))))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), bound(marks, free)).otherwise(spans)
 
 
 def _battery(text: Column) -> Column:
@@ -152,9 +172,7 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         assign=_of_kind(assigned, "assign"), access=_of_kind(find_spans(text, ACCESS), "access"),
         hex=_of_kind(find_spans(text, HEX), "hex"), candidates=find_spans(text, CANDIDATE)))
     base = F.concat("assign", "access", "hex")
-    fresh = F.filter("candidates", lambda x: ~F.exists("base", lambda y: (
-        (x["start"] < y["end"]) & (y["start"] < x["end"]))))
-    tested = F.transform(fresh, lambda x: F.struct(
+    tested = F.transform(without_overlaps(F.col("candidates"), F.col("base")), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), _battery(x["text"]).alias("tests")))
     spans = found.withColumn("base", base).withColumn("candidates", tested)
     # The texts are scanned once: what they hold is written, then judged.

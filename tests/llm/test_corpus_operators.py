@@ -54,6 +54,16 @@ def test_token_table_starts_follow_each_other(spark, docs, workdir):
     assert [row.doc_id for row in rows] == [None, 1, 2, 3, 4, 4, 5, 6, 7, 8, 9]
 
 
+def test_token_table_starts_hold_when_the_session_limits_file_sizes(spark, docs, workdir):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        token_files.write_token_table(docs, _tokenizer("byte_bpe_50k.json"), f"{workdir}/tokens")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    rows = token_files.read_token_table(spark, f"{workdir}/tokens").orderBy("start").collect()
+    assert [row.start for row in rows] == [sum(row.n_tokens for row in rows[:i]) for i in range(len(rows))]
+
+
 def test_phrase_fingerprints_follow_descending_ids(docs, empty):
     rows = {row.doc_id: row for row in phrase_fingerprints.fingerprint_edits(docs).collect()}
     assert rows[1].fingerprint == rows[2].fingerprint and rows[2].near_next == 1.0
