@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium.operators.diff import frame_diff
 from emporium.operators.keys import dense_keys
 from emporium.operators.profile import histogram, null_crosstab, table_profile
-from emporium.operators.stats import group_median, group_mode, group_quantiles
+from emporium.operators.stats import group_median, group_mode, group_quantiles, range_edges
 
 
 def test_dense_keys_equal_a_global_row_number(spark):
@@ -48,6 +48,15 @@ def test_group_median_and_mode_match_python(spark):
     assert 9 not in medians and 9 not in modes
 
 
+def test_range_edges_do_not_depend_on_how_rows_are_dealt(spark):
+    values = spark.range(120_000).select((F.col("id") % 4).alias("g"), F.sqrt("id").alias("v"))
+    few, many = ({r.g: r._edges for r in range_edges(values.repartition(n), ["g"], "v", 64).collect()} for n in (2, 7))
+    assert few == many and len(few) == 4
+    for g, edges in few.items():
+        parts = np.histogram(np.sqrt(np.arange(g, 120_000, 4)), [0, *edges, 400])[0]
+        assert 60 <= len(parts) <= 65 and parts.max() < 4 * 30_000 / 64
+
+
 def test_group_quantiles_match_numpy(spark):
     rng = random.Random(6)
     rows = [(g, rng.choice([rng.gauss(0, 9), 1.5, -2.0])) for g, n in enumerate([1, 2, 3, 400, 1501]) for _ in range(n)]
