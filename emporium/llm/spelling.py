@@ -103,7 +103,8 @@ def near_words(words: DataFrame) -> DataFrame:
     one = signed.where(F.col("kind") != LONGER)
     other = signed.where(F.col("kind") != SHORTER).select("key", F.col("kind").alias("as"), F.col("word").alias("near"),
                                                           F.col("n").alias("near_n"))
-    found = one.join(other, "key").where(((F.col("as") == LONGER) | (F.col("word") < F.col("near")))
+    # Spark takes the signatures to be about as small as the words, and would send them through the driver to all tasks.
+    found = one.join(other.hint("merge"), "key").where(((F.col("as") == LONGER) | (F.col("word") < F.col("near")))
                                          & (F.levenshtein("word", "near", 1) == 1))
     return (found.select(F.inline(F.array(
                 F.struct("word", "near", "near_n"),

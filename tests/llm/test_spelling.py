@@ -51,3 +51,10 @@ def test_runs_and_counts_of_odd_texts(spark):
 
 def test_no_words(spark):
     assert spelling.group_variants(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_signatures_are_not_sent_to_all_tasks(spark, workdir):
+    words = spark.createDataFrame([("house", 9), ("hose", 3)], "word string, n long")
+    words.write.parquet(f"{workdir}/words")
+    plan = spelling.near_words(spark.read.parquet(f"{workdir}/words"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
