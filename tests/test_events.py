@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,18 @@ def test_publish_writes_exactly_what_python_would_send(spark, workdir):
         assert r.key == event["order_id"].encode() and event["event_id"] == python_id(event)
 
 
+def test_publish_judges_every_event_and_sends_nothing_if_one_is_invalid(spark, workdir):
+    tables = cleaned_tables(spark)
+    log = ev.order_event_log(tables["orders"], tables["order_reviews"])
+    # Made-up ids that do not match their events, the smallest last.
+    broken = log.limit(1).drop("event_id").crossJoin(
+        spark.createDataFrame([(f"00{n}",) for n in range(8, 0, -1)], "event_id string")).select(log.columns)
+    with pytest.raises(ev.PublishError) as error:
+        ev.publish_events(log.unionByName(broken), f"{workdir}/topic")
+    assert [n for n in range(1, 9) if f"00{n} (" in str(error.value)] == [1, 2, 3, 4, 5]
+    assert not list(Path(workdir).iterdir())
+
+
 def _counts(spark, paths, run_id=None):
     return tuple(ingest.ingest_counts(spark, paths, run_id).first())
 
