@@ -254,7 +254,8 @@ def verify_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], loaded: M
         twin, frame, keys = compared[name]
         if not keys:
             twin, frame, keys = twin.withColumn("_k", F.lit(1)), frame.withColumn("_k", F.lit(1)), ["_k"]
-        return name, frame_diff(twin.select(*frame.columns), frame, keys).isEmpty()
+        # Counting looks at all partitions at once; isEmpty() would start with one and then take a few more.
+        return name, frame_diff(twin.select(*frame.columns), frame, keys).count() == 0
 
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
         results += pool.map(same, compared)

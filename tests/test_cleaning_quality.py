@@ -219,3 +219,18 @@ def test_amounts_beyond_whole_cents_are_reported(spark):
         F.col("order_id") == "o2", F.lit(float("nan"))).otherwise(F.lit(0.07)))
     found = quality_rules.constraint_violations(cleaning.clean_tables(raw), raw).collect()
     assert [(r.table, r.column, r.kind) for r in found] == [("order_items", "price", "cents")]
+
+
+def test_geolocation_city_and_state_share_one_scan(spark, workdir):
+    points = spark.createDataFrame(
+        [(1001, -23.5, -46.6, "sao paulo", "SP")] * 2,
+        "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double, geolocation_city string, "
+        "geolocation_state string")
+    points.write.parquet(f"{workdir}/points")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows what is shared only while it runs
+    try:
+        cleaned = cleaning.clean_geolocation(spark.read.parquet(f"{workdir}/points"))
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 2  # one for the coordinates, one for city and state
