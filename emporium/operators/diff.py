@@ -44,18 +44,20 @@ def frame_diff(actual: DataFrame, expected: DataFrame, keys: Sequence[str]) -> D
     e = expected.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_e"),
                         F.lit(True).alias("_in_e"))
     joined = a.join(e, keys, "full_outer")
-    entries = []
+    entries, differs = [], F.lit(False)
     for c in columns:
         floating = isinstance(expected.schema[c].dataType, (DoubleType, FloatType))
         ac, ec = F.col(f"_a.{c}"), F.col(f"_e.{c}")
-        entries.append(F.struct(F.lit(c).alias("column"),
-                                _disagree(ac, ec, floating).alias("bad"),
+        bad = _disagree(ac, ec, floating)
+        differs = differs | bad
+        entries.append(F.struct(F.lit(c).alias("column"), bad.alias("bad"),
                                 ac.cast("string").alias("actual"), ec.cast("string").alias("expected")))
     both = F.col("_in_a").isNotNull() & F.col("_in_e").isNotNull()
     row_entry = F.struct(F.lit("__row__").alias("column"), F.lit(True).alias("bad"),
                          F.when(F.col("_in_a").isNotNull(), F.lit("present")).alias("actual"),
                          F.when(F.col("_in_e").isNotNull(), F.lit("present")).alias("expected"))
     compared = F.when(both, F.array(*entries)).otherwise(F.array(row_entry))
-    return (joined.select(*keys, F.explode(compared).alias("_d"))
+    # Rows that agree are dropped before any value is rendered.
+    return (joined.where(~both | differs).select(*keys, F.explode(compared).alias("_d"))
             .where(F.col("_d.bad"))
             .select(*keys, "_d.column", "_d.actual", "_d.expected"))

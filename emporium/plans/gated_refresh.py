@@ -89,7 +89,9 @@ def _load_database(run: Run, folder: str) -> Written:
     """Load the cleaned tables and the star schema into a new database, which only a publication makes current."""
     spark, cleaned = run.spark, run.layers["cleaned"]
     database = f"refresh_{hashlib.sha256(run.folder.encode()).hexdigest()[:16]}_{run.attempt}"
-    loaded = load_tables(spark, cleaned, database, run.layers["features"]["orders"], run.layers["raw"])
+    # The load compares these metrics with those of the loaded tables, and the facts are made of them.
+    metrics = write_verified_parquet(features.build_order_metrics(cleaned), f"{folder}-metrics")
+    loaded = load_tables(spark, cleaned, database, run.layers["features"]["orders"], run.layers["raw"], metrics)
 
     def save(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
@@ -104,8 +106,7 @@ def _load_database(run: Run, folder: str) -> Written:
         "dim_date": warehouse.dim_date(loaded["orders"])})
     sellers, orders = save({
         "dim_seller": warehouse.dim_seller(loaded["sellers"], geography),
-        "fact_orders": warehouse.fact_orders(features.build_order_metrics(loaded), loaded["orders"],
-                                             loaded["customers"], customers, geography)})
+        "fact_orders": warehouse.fact_orders(metrics, loaded["orders"], loaded["customers"], customers, geography)})
     items, = save({"fact_order_items": warehouse.fact_order_items(loaded["order_items"], orders, products, sellers)})
     star = {"dim_customer": customers, "dim_geography": geography, "dim_product": products, "dim_seller": sellers,
             "dim_date": dates, "fact_orders": orders, "fact_order_items": items}

@@ -174,12 +174,13 @@ def checksums(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
 
 
 def load_tables(spark: SparkSession, cleaned: Mapping[str, DataFrame], database: str,
-                order_features: DataFrame | None = None, raw: Mapping[str, DataFrame] | None = None
-                ) -> dict[str, DataFrame]:
+                order_features: DataFrame | None = None, raw: Mapping[str, DataFrame] | None = None,
+                order_metrics: DataFrame | None = None) -> dict[str, DataFrame]:
     """Load the nine cleaned tables into the new catalog database ``database`` and verify them.
 
-    The load constraints must hold first, that of whole cents for the ``raw`` amounts. ``order_features`` of the same cleaned tables,
-    if written already, save building them again.
+    The load constraints must hold first, that of whole cents for the ``raw`` amounts.
+    ``order_features`` and ``order_metrics`` of the same cleaned tables, if written already,
+    save building them again.
     """
     violations = quality_rules.constraint_violations(cleaned, raw).collect()
     if violations:
@@ -193,7 +194,7 @@ def load_tables(spark: SparkSession, cleaned: Mapping[str, DataFrame], database:
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
         list(pool.map(load, LOAD_ORDER))
     loaded = {label: spark.table(f"{database}.{label}") for label in LOAD_ORDER}
-    verify_load(spark, cleaned, loaded, order_features)
+    verify_load(spark, cleaned, loaded, order_features, order_metrics)
     return loaded
 
 
@@ -220,7 +221,8 @@ def database_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], databas
 
 
 def verify_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame],
-                order_features: DataFrame | None = None) -> list[tuple[str, bool]]:
+                order_features: DataFrame | None = None, order_metrics: DataFrame | None = None
+                ) -> list[tuple[str, bool]]:
     """Fifteen checks: nine tables, the order-metrics view and five SQL report twins.
 
     Tables are compared by checksum; the view and the reports value by value. All reports
@@ -232,7 +234,9 @@ def verify_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], loaded: M
                                   customers=loaded["customers"], order_items=loaded["order_items"],
                                   order_payments=loaded["order_payments"],
                                   order_reviews=loaded["order_reviews"])
-    compared = {"order_metrics": (sql_metrics, features.build_order_metrics(cleaned), ["order_id"])}
+    if order_metrics is None:
+        order_metrics = features.build_order_metrics(cleaned)
+    compared = {"order_metrics": (sql_metrics, order_metrics, ["order_id"])}
     if order_features is None:
         order_features = write_verified_parquet(features.build_order_features(loaded, check=False),
                                                 new_work_dir(spark, "load-check"))

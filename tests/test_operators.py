@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium.operators.diff import frame_diff
 from emporium.operators.keys import dense_keys
 from emporium.operators.profile import histogram, null_crosstab, table_profile
-from emporium.operators.stats import group_median, group_mode, group_quantiles, range_edges
+from emporium.operators.stats import group_median, group_medians, group_mode, group_quantiles, range_edges
 
 
 def test_dense_keys_equal_a_global_row_number(spark):
@@ -48,6 +48,22 @@ def test_group_median_and_mode_match_python(spark):
     assert 9 not in medians and 9 not in modes
 
 
+def test_group_medians_are_the_same_for_whole_and_cut_groups(spark):
+    rng = random.Random(8)
+    rows = [(g, rng.choice([rng.gauss(0, 9), 1.5, None]), float(rng.randint(0, 9))) for g, n in enumerate([1, 2, 7, 60, 301])
+            for _ in range(n)] + [(5, None, 2.0), (None, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "g int, v double, w double")
+    expected = {g: tuple(statistics.median(found) if (found := [r[i] for r in rows if r[0] == g and r[i] is not None])
+                         else None for i in (1, 2)) for g in range(6)}
+    for whole in (1_000, 50, 0):
+        assert {r.g: (r.v, r.w) for r in group_medians(df, ["g"], ["v", "w"], whole).collect()} == expected
+
+
+def test_group_mode_counts_a_row_by_its_weight(spark):
+    df = spark.createDataFrame([(1, "a", 2), (1, "b", 3), (1, "a", 2), (2, "c", 1), (2, "b", 1)], "g int, s string, n int")
+    assert {r.g: r.s for r in group_mode(df, ["g"], "s", "s", "n").collect()} == {1: "a", 2: "b"}
+
+
 def test_range_edges_do_not_depend_on_how_rows_are_dealt(spark):
     values = spark.range(120_000).select((F.col("id") % 4).alias("g"), F.sqrt("id").alias("v"))
     few, many = ({r.g: r._edges for r in range_edges(values.repartition(n), ["g"], "v", 64).collect()} for n in (2, 7))
